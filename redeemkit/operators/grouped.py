@@ -1,0 +1,42 @@
+"""Per-key statistics put back on every row, without windows over raw rows.
+
+A window partitioned by a customer or shop id sends every row of that id
+to one task, which fails when one id holds a large share of the log.  The
+operators here aggregate to the key's grain first (with map-side partial
+aggregation, so a hot key is pre-combined on every mapper) and join the
+small per-key result back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from redeemkit.operators.joins import join_on
+
+
+def attach_stats(x: DataFrame, keys: list[str], aggs: list[Column],
+                 source: DataFrame | None = None) -> DataFrame:
+    """Left-join ``source.groupBy(keys).agg(*aggs)`` onto ``x`` (source defaults to x)."""
+    stats = (source if source is not None else x).groupBy(*keys).agg(*aggs)
+    return join_on(x, stats, keys, "left")
+
+
+def attach_group_counts(x: DataFrame, specs: list[tuple[str, list[str]]],
+                        distinct: list[tuple[str, list[str], str]] = ()) -> DataFrame:
+    """Row counts and distinct counts of groups of ``x``, on every row of ``x``.
+
+    ``specs``: (output name, keys) pairs giving the rows sharing the keys.
+    ``distinct``: (output name, keys, column) giving the distinct non-null
+    values of ``column`` among those rows.  Specs with the same keys share
+    one aggregation and one join.
+    """
+    by_keys: dict[tuple[str, ...], list[Column]] = {}
+    for name, keys in specs:
+        by_keys.setdefault(tuple(keys), []).append(F.count(F.lit(1)).alias(name))
+    for name, keys, col in distinct:
+        by_keys.setdefault(tuple(keys), []).append(F.count_distinct(F.col(col)).alias(name))
+    out = x
+    for keys, aggs in by_keys.items():
+        out = attach_stats(out, list(keys), aggs, source=x)
+    return out
