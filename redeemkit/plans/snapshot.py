@@ -48,20 +48,30 @@ def month_batches(start: dt.datetime, end: dt.datetime) -> list[tuple[dt.datetim
     return out
 
 
-def committed_batches(spark: SparkSession, store: str) -> dict[str, str]:
-    """batch name -> first committed attempt folder."""
-    done: dict[str, str] = {}
+def committed_batches(spark: SparkSession, store: str) -> dict[str, list[str]]:
+    """batch name -> its committed attempt folders (more than one only after concurrent runs)."""
+    done: dict[str, list[str]] = {}
     for marker in glob_paths(spark, os.path.join(store, "batch=*", "attempt-*", "_SUCCESS")):
         attempt = marker.rsplit("/", 1)[0]
-        done.setdefault(attempt.rsplit("/", 2)[1], attempt)
+        done.setdefault(attempt.rsplit("/", 2)[1], []).append(attempt)
     return done
 
 
 def read_store(spark: SparkSession, store: str, schema) -> DataFrame:
-    paths = list(committed_batches(spark, store).values())
-    if not paths:
+    """Every source row of the committed batches once, with its earliest arrival.
+
+    With one writer each batch has one committed attempt and the attempts
+    hold disjoint source rows, so they are read as they are.  Two runs
+    merging the same batch at once may both commit; their attempts then
+    overlap, and the union is collapsed to one row per source row.
+    """
+    batches = committed_batches(spark, store)
+    if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    rows = spark.read.schema(schema).parquet(*[p for attempts in batches.values() for p in attempts])
+    if all(len(a) == 1 for a in batches.values()):
+        return rows
+    return rows.groupBy(*SOURCE_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
 
 
 def merge_batch(spark: SparkSession, store: str, batch_name: str, rows: DataFrame) -> bool:
