@@ -107,6 +107,19 @@ def history(log: DataFrame, f: Fold) -> DataFrame:
     return log.where(in_history(f))
 
 
+def tagged(log: DataFrame, folds, role: str) -> DataFrame:
+    """Rows of ``log`` once per fold of ``folds`` holding them in ``role``, with a ``fold`` column.
+
+    ``role`` is ``"label"`` (label windows) or ``"history"``.  The matching
+    fold numbers are gathered per row and exploded, so one scan serves all
+    folds.
+    """
+    test = in_label_window if role == "label" else in_history
+    tags = [F.when(test(f), F.lit(f.fold)) for f in folds if role != "label" or f.label is not None]
+    matched = F.filter(F.array(*tags), lambda t: t.isNotNull())
+    return log.select("*", F.explode(matched).alias("fold"))
+
+
 def membership(log: DataFrame, folds=ALL_FOLDS) -> DataFrame:
     """One row per (row, recipe, fold, role) that applies; role is 'label' or 'history'.
 

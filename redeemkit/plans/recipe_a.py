@@ -76,12 +76,12 @@ def _stats(over: Column, cond: Column) -> list[Column]:
 
 # ---------------------------------------------------------------- history statistics
 
-def user_stats(h: DataFrame) -> DataFrame:
+def user_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A1: 27 per-user statistics."""
     gap = F.when(ev.used(), ev.gap())
     rate_mean, rate_min, rate_max = _stats(_rate(), ev.used())
     dist_mean, dist_min, dist_max = _stats(F.col("distance"), ev.used())
-    s = h.groupBy("user_id").agg(
+    s = h.groupBy(*by, "user_id").agg(
         _n(ev.used()).alias("u2"), _n(ev.unused()).alias("u3"), _n(ev.plain()).alias("u5"),
         ev.cadence(F.col("date_paid"), ev.plain()).alias("u6"),
         ev.cadence(F.col("date_paid"), ev.used()).alias("u7"),
@@ -100,27 +100,27 @@ def user_stats(h: DataFrame) -> DataFrame:
         u25.alias("u25"), ratio(c("u2"), u25).alias("u20"),
         (c("u6") / 15.0).alias("u8"), (c("u7") / 15.0).alias("u9"), (c("u10") / 15.0).alias("u11"),
         ratio(c("u21"), c("u2")).alias("u22"), ratio(c("u21"), c("u3")).alias("u23"),
-        ratio(c("u21"), u1).alias("u24")).select("user_id", *USER)
+        ratio(c("u21"), u1).alias("u24")).select(*by, "user_id", *USER)
 
 
-def user_coupon_stats(h: DataFrame) -> DataFrame:
+def user_coupon_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (user, coupon): receipts of that coupon in the history (u47)."""
-    return (h.where(ev.has_coupon() & ev.received()).groupBy("user_id", "coupon_id")
+    return (h.where(ev.has_coupon() & ev.received()).groupBy(*by, "user_id", "coupon_id")
             .agg(F.count(F.lit(1)).alias("u47")))
 
 
-def user_discount_stats(h: DataFrame) -> DataFrame:
+def user_discount_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (user, discount text): rows, used rows, unused rows and the used share."""
-    s = h.where(F.col("discount_raw").isNotNull()).groupBy("user_id", "discount_raw").agg(
+    s = h.where(F.col("discount_raw").isNotNull()).groupBy(*by, "user_id", "discount_raw").agg(
         F.count(F.lit(1)).alias("u41"), _n(ev.used()).alias("u42"), _n(ev.unused()).alias("u43"))
     return s.withColumn("u44", ratio(F.col("u42"), F.col("u41")))
 
 
-def merchant_stats(h: DataFrame) -> DataFrame:
+def merchant_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A3: 20 per-merchant statistics."""
     rate_mean, rate_min, rate_max = _stats(_rate(), ev.used())
     dist_mean, dist_min, dist_max = _stats(F.col("distance"), ev.used())
-    s = h.groupBy("merchant_id").agg(
+    s = h.groupBy(*by, "merchant_id").agg(
         _n(ev.paid()).alias("m0"), _n(ev.used()).alias("m1"), _n(ev.received()).alias("m3"),
         _n(ev.unused()).alias("m7"),
         rate_mean.alias("m8"), rate_max.alias("m9"), rate_min.alias("m10"),
@@ -133,75 +133,77 @@ def merchant_stats(h: DataFrame) -> DataFrame:
         "*", (zero_if_null(c("m0")) - zero_if_null(c("m1"))).alias("m2"),
         ratio(c("m1"), c("m3")).alias("m4"), ratio(c("m11"), c("m12")).alias("m13"),
         ratio(c("m1"), c("m12")).alias("m14"), ratio(c("m15"), c("m18")).alias("m19"),
-    ).select("merchant_id", *MERCHANT)
+    ).select(*by, "merchant_id", *MERCHANT)
 
 
-def coupon_stats(h: DataFrame) -> DataFrame:
+def coupon_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A4: per coupon, rows, used rows, their share, unused remainder, redemption cadence."""
-    s = h.where(ev.has_coupon()).groupBy("coupon_id").agg(
+    s = h.where(ev.has_coupon()).groupBy(*by, "coupon_id").agg(
         F.count(F.lit(1)).alias("c1"), _n(ev.used()).alias("c2"),
         ev.cadence(F.col("date_paid"), ev.used()).alias("c12"))
-    return s.select("coupon_id", "c1", "c2", ratio(F.col("c2"), F.col("c1")).alias("c3"),
+    return s.select(*by, "coupon_id", "c1", "c2", ratio(F.col("c2"), F.col("c1")).alias("c3"),
                     (F.col("c1") - F.col("c2")).alias("c4"), "c12")
 
 
-def discount_stats(h: DataFrame) -> DataFrame:
+def discount_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A5: per discount text, rows, used rows, unused rows and the used share."""
-    s = h.where(F.col("discount_raw").isNotNull()).groupBy("discount_raw").agg(
+    s = h.where(F.col("discount_raw").isNotNull()).groupBy(*by, "discount_raw").agg(
         F.count(F.lit(1)).alias("c8"), _n(ev.used()).alias("c9"), _n(ev.unused()).alias("c10"))
     return s.withColumn("c11", ratio(F.col("c9"), F.col("c8")))
 
 
-def pair_stats(h: DataFrame) -> DataFrame:
+def pair_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (user, merchant): coupon, unused, used, paid and plain rows."""
-    return h.groupBy("user_id", "merchant_id").agg(
+    return h.groupBy(*by, "user_id", "merchant_id").agg(
         _n(ev.has_coupon()).alias("um1"), _n(ev.unused()).alias("um2"), _n(ev.used()).alias("um3"),
         _n(ev.paid()).alias("um6"), _n(ev.plain()).alias("um7"))
 
 
-def user_reach_stats(h: DataFrame) -> DataFrame:
+def user_reach_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per user: distinct merchants overall and among used coupons."""
-    return h.groupBy("user_id").agg(
+    return h.groupBy(*by, "user_id").agg(
         _nd(F.col("merchant_id"), F.lit(True)).alias("um9"),
         _nd(F.col("merchant_id"), ev.used()).alias("um10"))
 
 
-def receipt_day_stats(h: DataFrame) -> DataFrame:
+def receipt_day_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (user, merchant, receipt day): receipts in the history (um8)."""
-    return (h.where(ev.received()).groupBy("user_id", "merchant_id", "date_received")
+    return (h.where(ev.received()).groupBy(*by, "user_id", "merchant_id", "date_received")
             .agg(F.count(F.lit(1)).alias("um8")))
 
 
 # ---------------------------------------------------------------- label-window features
 
-def window_stats(x: DataFrame) -> DataFrame:
+def window_stats(x: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A7: counts and distinct counts of groups of ``x``, plus the user's receipt cadence."""
     day = "date_received"
+    b = list(by)
     out = attach_group_counts(
         x,
-        [("m5", ["merchant_id", day]), ("c5", ["coupon_id", day]), ("o1", ["user_id"]),
-         ("o2", ["user_id", "coupon_id"]), ("o8", ["user_id", "merchant_id"]),
-         ("o10", ["user_id", day]), ("o11", ["user_id", "coupon_id", day]),
-         ("o13", ["merchant_id"]), ("o14", ["merchant_id", "coupon_id"])],
-        [("m6", ["merchant_id", day], "user_id"), ("o9", ["user_id"], "merchant_id"),
-         ("o12", ["user_id"], "coupon_id"), ("o15", ["merchant_id"], "user_id"),
-         ("o16", ["merchant_id"], "coupon_id")])
-    cad = x.groupBy("user_id").agg(ev.cadence(F.col(day)).alias("o7"))
-    return out.join(cad, "user_id", "left")
-
-
-def sequence_stats(x: DataFrame) -> DataFrame:
+        [("m5", b + ["merchant_id", day]), ("c5", b + ["coupon_id", day]), ("o1", b + ["user_id"]),
+         ("o2", b + ["user_id", "coupon_id"]), ("o8", b + ["user_id", "merchant_id"]),
+         ("o10", b + ["user_id", day]), ("o11", b + ["user_id", "coupon_id", day]),
+         ("o13", b + ["merchant_id"]), ("o14", b + ["merchant_id", "coupon_id"])],
+        [("m6", b + ["merchant_id", day], "user_id"), ("o9", b + ["user_id"], "merchant_id"),
+         ("o12", b + ["user_id"], "coupon_id"), ("o15", b + ["merchant_id"], "user_id"),
+         ("o16", b + ["merchant_id"], "coupon_id")])
+    cad = x.groupBy(*b, "user_id").agg(ev.cadence(F.col(day)).alias("o7"))
+    return out.join(cad, b + ["user_id"], "left")
+
+
+def sequence_stats(x: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A8: receipts of the user (and of the user-coupon pair) on earlier and later days,
     and the days to the user's previous and next receipt day (-1 if none)."""
     day = "date_received"
-    user = day_profile(x, ["user_id"], day).select(
-        "user_id", day, F.col("before").alias("o3"), F.col("after").alias("o4"),
+    b = list(by)
+    user = day_profile(x, b + ["user_id"], day).select(
+        *b, "user_id", day, F.col("before").alias("o3"), F.col("after").alias("o4"),
         F.coalesce(F.datediff(day, "prev_day"), F.lit(-1)).alias("o17"),
         F.coalesce(F.datediff("next_day", day), F.lit(-1)).alias("o18"))
-    pair = day_profile(x, ["user_id", "coupon_id"], day).select(
-        "user_id", "coupon_id", day, F.col("before").alias("o5"), F.col("after").alias("o6"))
-    out = x.join(user, ["user_id", day], "left")
-    return join_on(out, pair, ["user_id", "coupon_id", day])
+    pair = day_profile(x, b + ["user_id", "coupon_id"], day).select(
+        *b, "user_id", "coupon_id", day, F.col("before").alias("o5"), F.col("after").alias("o6"))
+    out = x.join(user, b + ["user_id", day], "left")
+    return join_on(out, pair, b + ["user_id", "coupon_id", day])
 
 
 def receipt_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,19 +227,19 @@ def user_purchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- online features
 
-def online_stats(h_online: DataFrame, h: DataFrame) -> DataFrame:
+def online_stats(h_online: DataFrame, h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A9: per user of the online history, online counts and shares against offline use."""
     a, coupon = F.col("action"), F.col("coupon_id").isNotNull()
-    on = h_online.groupBy("user_id").agg(
+    on = h_online.groupBy(*by, "user_id").agg(
         F.count(F.lit(1)).alias("on_u1"), _n(a == 0).alias("on_u2"), _n(a == 1).alias("on_u4"),
         _n(coupon).alias("on_u6"), _n(coupon & ~ev.paid()).alias("on_u8"),
         _n(coupon & ev.paid()).alias("on_u9"))
-    off = h.groupBy("user_id").agg(_n(ev.used()).alias("__u2"), _n(ev.unused()).alias("__u3"))
+    off = h.groupBy(*by, "user_id").agg(_n(ev.used()).alias("__u2"), _n(ev.unused()).alias("__u3"))
     c = F.col
-    out = on.join(off, "user_id", "left")
+    out = on.join(off, [*by, "user_id"], "left")
     u1 = zero_if_null(c("__u2")) + zero_if_null(c("__u3"))
     return out.select(
-        "user_id", "on_u1", "on_u2", ratio(c("on_u2"), c("on_u1")).alias("on_u3"),
+        *by, "user_id", "on_u1", "on_u2", ratio(c("on_u2"), c("on_u1")).alias("on_u3"),
         "on_u4", ratio(c("on_u4"), c("on_u1")).alias("on_u5"),
         "on_u6", ratio(c("on_u6"), c("on_u1")).alias("on_u7"),
         "on_u8", "on_u9", ratio(c("on_u9"), c("on_u6")).alias("on_u10"),
@@ -293,13 +295,14 @@ def user_offer_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_offer_stats(x, h)
 
 
-def pair_features(x: DataFrame, h: DataFrame) -> DataFrame:
+def pair_features(x: DataFrame, h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A6 on every row of ``x``: 12 user-to-merchant affinity statistics."""
-    u = h.groupBy("user_id").agg(_n(ev.used()).alias("__u2"), _n(ev.unused()).alias("__u3"))
-    out = (x.join(pair_stats(h), ["user_id", "merchant_id"], "left")
-           .join(receipt_day_stats(h), ["user_id", "merchant_id", "date_received"], "left")
-           .join(user_reach_stats(h), "user_id", "left")
-           .join(u, "user_id", "left"))
+    b = list(by)
+    u = h.groupBy(*b, "user_id").agg(_n(ev.used()).alias("__u2"), _n(ev.unused()).alias("__u3"))
+    out = (x.join(pair_stats(h, by), b + ["user_id", "merchant_id"], "left")
+           .join(receipt_day_stats(h, by), b + ["user_id", "merchant_id", "date_received"], "left")
+           .join(user_reach_stats(h, by), b + ["user_id"], "left")
+           .join(u, b + ["user_id"], "left"))
     c = F.col
     return out.select(
         *x.columns, "um1", "um2", "um3", ratio(c("um3"), c("um1")).alias("um4"),
@@ -332,51 +335,71 @@ def online_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- matrices
 
 def fold_matrix(x: DataFrame, h: DataFrame, h_online: DataFrame, vocabulary: DataFrame,
-                labelled: bool) -> DataFrame:
-    """Every recipe-A feature on each row of ``x``."""
+                labelled: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """Every recipe-A feature on each row of ``x``.
+
+    ``by`` names extra key columns (such as ``fold``) present in ``x``,
+    ``h`` and ``h_online``: every statistic is grouped and joined on them
+    too, so several folds are computed in the same aggregations.
+    ``labelled`` says per row whether it gets a label (else NULL).
+    """
+    b = list(by)
     raw, d = F.col("discount_raw"), F.col("date_received")
     rows = x.select(
-        *SOURCE_COLUMNS,
+        *b, *SOURCE_COLUMNS, labelled.alias("__labelled"),
         disc.threshold(raw).alias("discount_rate_x"), disc.saving(raw).alias("discount_rate_y"),
         disc.price_rate(raw).alias("discount_rate"),
         F.when(raw.contains(":"), F.lit(1)).otherwise(F.lit(0)).alias("c6"),
         cal.weekday_from_monday0(d).alias("weekday"), F.dayofmonth(d).alias("day"))
     rows = encode_discount(rows, vocabulary, out="discount_type")
-    out = window_stats(rows)
-    out = sequence_stats(out)
-    out = pair_features(out, h)
-    out = (out.join(user_stats(h), "user_id", "left")
-           .join(merchant_stats(h), "merchant_id", "left")
-           .join(user_coupon_stats(h), ["user_id", "coupon_id"], "left")
-           .join(user_discount_stats(h), ["user_id", "discount_raw"], "left")
-           .join(discount_stats(h), "discount_raw", "left")
-           .join(online_stats(h_online, h), "user_id", "left"))
-    out = out.join(coupon_stats(h), "coupon_id", "left")
+    out = window_stats(rows, by)
+    out = sequence_stats(out, by)
+    out = pair_features(out, h, by)
+    out = (out.join(user_stats(h, by), b + ["user_id"], "left")
+           .join(online_stats(h_online, h, by), b + ["user_id"], "left")
+           .join(merchant_stats(h, by), b + ["merchant_id"], "left")
+           .join(user_coupon_stats(h, by), b + ["user_id", "coupon_id"], "left")
+           .join(user_discount_stats(h, by), b + ["user_id", "discount_raw"], "left")
+           .join(discount_stats(h, by), b + ["discount_raw"], "left"))
+    out = out.join(coupon_stats(h, by), b + ["coupon_id"], "left")
     out = out.na.fill(0, subset=["u1", "m2"])
     c = F.col
     out = out.withColumn("u33", ratio(c("u32"), c("u47"))).withColumn("u34", ratio(c("u2"), c("u47")))
-    label = (ev.label_binary() if labelled else F.lit(None)).cast("int").alias("label")
-    paid = F.col("date_paid") if labelled else F.lit(None).cast("date").alias("date_paid")
-    return out.select("user_id", "merchant_id", "coupon_id", "discount_raw", "date_received", paid,
+    label = F.when(c("__labelled"), ev.label_binary()).cast("int").alias("label")
+    paid = F.when(c("__labelled"), c("date_paid")).alias("date_paid")
+    return out.select(*b, "user_id", "merchant_id", "coupon_id", "discount_raw", "date_received", paid,
                       "discount_rate_x", "discount_rate_y", *PREDICTORS, label)
 
 
-def matrix(spark: SparkSession, data_dir: str, number: int) -> DataFrame:
-    f = folds.fold("A", number)
+def matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three folds in one plan, tagged with ``fold`` (last column).
+
+    Each log is scanned once: a row is repeated for every fold whose
+    history (or label window) holds it, and each statistic is one
+    aggregation keyed by fold, so the three folds share every shuffle.
+    """
+    fs = folds.RECIPE_A
     log = inputs.coupon_log(spark, data_dir)
-    h = folds.history(log, f)
-    h_on = folds.history(inputs.web_actions(spark, data_dir, folds.history_hint(f)), f)
-    vocab = inputs.discount_codes(spark, data_dir)
-    if number == 3:
-        x = inputs.coupon_offers(spark, data_dir).withColumn("date_paid", F.lit(None).cast("date"))
-        return fold_matrix(x, h, h_on, vocab, labelled=False)
-    return fold_matrix(folds.label_window(log, f), h, h_on, vocab, labelled=True)
+    h = folds.tagged(log, fs, "history")
+    h_on = folds.tagged(inputs.web_actions(spark, data_dir), fs, "history")
+    labelled = folds.tagged(log, fs, "label").select("fold", *SOURCE_COLUMNS)
+    offers = inputs.coupon_offers(spark, data_dir).select(
+        F.lit(3).alias("fold"), *[F.lit(None).cast("date").alias(c) if c == "date_paid" else F.col(c)
+                                  for c in SOURCE_COLUMNS])
+    x = labelled.unionByName(offers)
+    out = fold_matrix(x, h, h_on, inputs.discount_codes(spark, data_dir),
+                      F.col("fold") != F.lit(3), by=("fold",))
+    return out.select(*[c for c in out.columns if c != "fold"], "fold")
+
+
+def matrix(spark: SparkSession, data_dir: str, number: int) -> DataFrame:
+    """One fold's matrix: folds 1 and 2 labelled, fold 3 the offers to score."""
+    return matrices(spark, data_dir).where(F.col("fold") == number).drop("fold")
 
 
 def recipe_a_feature_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folds 1 and 2 (training, labelled) and fold 3 (the offers), stacked with a ``fold`` tag."""
-    parts = [matrix(spark, data_dir, n).withColumn("fold", F.lit(n)) for n in (1, 2, 3)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return matrices(spark, data_dir)
 
 
 # ---------------------------------------------------------------- reference SQL
