@@ -32,6 +32,7 @@ from redeemkit.plans.discounts import encode_discount
 from redeemkit.sources import inputs
 from redeemkit.sources.reference_sql import CLEAN_VIEWS_SQL
 from redeemkit.sources.schemas import SOURCE_COLUMNS
+from redeemkit.sources.storage import new_run_dir, staged
 
 USER = ["u1", "u2", "u3", "u4", "u5", "u6", "u7", "u8", "u9", "u10", "u11", "u19", "u20", "u21",
         "u22", "u23", "u24", "u25", "u27", "u28", "u32", "u35", "u36", "u37", "u45", "u48", "u49"]
@@ -377,16 +378,21 @@ def matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     Each log is scanned once: a row is repeated for every fold whose
     history (or label window) holds it, and each statistic is one
     aggregation keyed by fold, so the three folds share every shuffle.
+    The tagged history, online history and receipts are stored once in a
+    run folder of the shared work folder, and every aggregation reads
+    those compact tables.
     """
     fs = folds.RECIPE_A
+    run = new_run_dir(spark, "recipe_a_matrices")
     log = inputs.coupon_log(spark, data_dir)
-    h = folds.tagged(log, fs, "history")
-    h_on = folds.tagged(inputs.web_actions(spark, data_dir), fs, "history")
+    web = inputs.web_actions(spark, data_dir)
+    h = staged(folds.tagged(log, fs, "history").select("fold", *SOURCE_COLUMNS), run, "history")
+    h_on = staged(folds.tagged(web, fs, "history").drop("ingested_at"), run, "online_history")
     labelled = folds.tagged(log, fs, "label").select("fold", *SOURCE_COLUMNS)
     offers = inputs.coupon_offers(spark, data_dir).select(
         F.lit(3).alias("fold"), *[F.lit(None).cast("date").alias(c) if c == "date_paid" else F.col(c)
                                   for c in SOURCE_COLUMNS])
-    x = labelled.unionByName(offers)
+    x = staged(labelled.unionByName(offers), run, "receipts")
     out = fold_matrix(x, h, h_on, inputs.discount_codes(spark, data_dir),
                       F.col("fold") != F.lit(3), by=("fold",))
     return out.select(*[c for c in out.columns if c != "fold"], "fold")

@@ -55,6 +55,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def staged(df: DataFrame, run: str, name: str) -> DataFrame:
+    """Write ``df`` to ``run/name`` and read it back.
+
+    Used for an input that many aggregations of one job read: they then
+    scan the stored, column-pruned table instead of each re-reading and
+    re-validating the raw log, and a lost executor recomputes from it.
+    """
+    return read_table(df.sparkSession, write_table(df, os.path.join(run, name)))
+
+
 def write_prediction_file(df: DataFrame, path: str, date_col: str = "date_received") -> str:
     """Headerless CSV of user, coupon, ``yyyyMMdd`` date and score."""
     from pyspark.sql import functions as F
