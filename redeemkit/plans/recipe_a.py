@@ -17,6 +17,8 @@ and ``m2`` which are 0 for an entity without history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,6 @@ from redeemkit.functions import calendar as cal
 from redeemkit.functions import discount as disc
 from redeemkit.functions import events as ev
 from redeemkit.functions.ratios import nullif_zero, ratio, zero_if_null
-from redeemkit.operators.grouped import attach_group_counts
 from redeemkit.operators.joins import join_on
 from redeemkit.operators.sequences import day_profile
 from redeemkit.plans import folds
@@ -175,26 +176,50 @@ def receipt_day_stats(h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 # ---------------------------------------------------------------- label-window features
 
-def window_stats(x: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """A7: counts and distinct counts of groups of ``x``, plus the user's receipt cadence."""
+def _attach(x: DataFrame, tables: dict[tuple[str, ...], DataFrame], by: tuple[str, ...]) -> DataFrame:
+    """Left-join every per-key table onto ``x`` (``coupon_id`` keys match NULL to NULL)."""
+    out = x
+    for keys, table in tables.items():
+        out = join_on(out, table, list(by) + list(keys), "left")
+    return out
+
+
+def window_tables(x: DataFrame, by: tuple[str, ...] = ()) -> dict[tuple[str, ...], DataFrame]:
+    """A7 per key: counts and distinct counts of groups of ``x``, and the
+    user's receipt cadence; one aggregation per key."""
     day = "date_received"
-    b = list(by)
-    out = attach_group_counts(
-        x,
-        [("m5", b + ["merchant_id", day]), ("c5", b + ["coupon_id", day]), ("o1", b + ["user_id"]),
-         ("o2", b + ["user_id", "coupon_id"]), ("o8", b + ["user_id", "merchant_id"]),
-         ("o10", b + ["user_id", day]), ("o11", b + ["user_id", "coupon_id", day]),
-         ("o13", b + ["merchant_id"]), ("o14", b + ["merchant_id", "coupon_id"])],
-        [("m6", b + ["merchant_id", day], "user_id"), ("o9", b + ["user_id"], "merchant_id"),
-         ("o12", b + ["user_id"], "coupon_id"), ("o15", b + ["merchant_id"], "user_id"),
-         ("o16", b + ["merchant_id"], "coupon_id")])
-    cad = x.groupBy(*b, "user_id").agg(ev.cadence(F.col(day)).alias("o7"))
-    return out.join(cad, b + ["user_id"], "left")
+    n = F.count(F.lit(1))
 
+    def g(keys: list[str], *aggs: Column) -> DataFrame:
+        return x.groupBy(*by, *keys).agg(*aggs)
 
-def sequence_stats(x: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """A8: receipts of the user (and of the user-coupon pair) on earlier and later days,
-    and the days to the user's previous and next receipt day (-1 if none)."""
+    def nd(col: str) -> Column:
+        return F.count_distinct(F.col(col))
+
+    return {
+        ("merchant_id", day): g(["merchant_id", day], n.alias("m5"), nd("user_id").alias("m6")),
+        ("coupon_id", day): g(["coupon_id", day], n.alias("c5")),
+        ("user_id",): g(["user_id"], n.alias("o1"), nd("merchant_id").alias("o9"),
+                        nd("coupon_id").alias("o12"), ev.cadence(F.col(day)).alias("o7")),
+        ("user_id", "coupon_id"): g(["user_id", "coupon_id"], n.alias("o2")),
+        ("user_id", "merchant_id"): g(["user_id", "merchant_id"], n.alias("o8")),
+        ("user_id", day): g(["user_id", day], n.alias("o10")),
+        ("user_id", "coupon_id", day): g(["user_id", "coupon_id", day], n.alias("o11")),
+        ("merchant_id",): g(["merchant_id"], n.alias("o13"), nd("user_id").alias("o15"),
+                            nd("coupon_id").alias("o16")),
+        ("merchant_id", "coupon_id"): g(["merchant_id", "coupon_id"], n.alias("o14")),
+    }
+
+
+def window_stats(x: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """A7 on every row of ``x``."""
+    return _attach(x, window_tables(x, by), by)
+
+
+def sequence_tables(x: DataFrame, by: tuple[str, ...] = ()) -> dict[tuple[str, ...], DataFrame]:
+    """A8 per (user, day) and (user, coupon, day): receipts of the user (and of
+    the user-coupon pair) on earlier and later days, and the days to the
+    user's previous and next receipt day (-1 if none)."""
     day = "date_received"
     b = list(by)
     user = day_profile(x, b + ["user_id"], day).select(
@@ -203,8 +228,12 @@ def sequence_stats(x: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.coalesce(F.datediff("next_day", day), F.lit(-1)).alias("o18"))
     pair = day_profile(x, b + ["user_id", "coupon_id"], day).select(
         *b, "user_id", "coupon_id", day, F.col("before").alias("o5"), F.col("after").alias("o6"))
-    out = x.join(user, b + ["user_id", day], "left")
-    return join_on(out, pair, b + ["user_id", "coupon_id", day])
+    return {("user_id", day): user, ("user_id", "coupon_id", day): pair}
+
+
+def sequence_stats(x: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """A8 on every row of ``x``."""
+    return _attach(x, sequence_tables(x, by), by)
 
 
 def receipt_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,16 +328,19 @@ def user_offer_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_features(x: DataFrame, h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A6 on every row of ``x``: 12 user-to-merchant affinity statistics."""
     b = list(by)
-    u = h.groupBy(*b, "user_id").agg(_n(ev.used()).alias("__u2"), _n(ev.unused()).alias("__u3"))
-    out = (x.join(pair_stats(h, by), b + ["user_id", "merchant_id"], "left")
-           .join(receipt_day_stats(h, by), b + ["user_id", "merchant_id", "date_received"], "left")
-           .join(user_reach_stats(h, by), b + ["user_id"], "left")
-           .join(u, b + ["user_id"], "left"))
+    u = h.groupBy(*b, "user_id").agg(_n(ev.used()).alias("u2"), _n(ev.unused()).alias("u3"))
+    out = _attach(x, {("user_id", "merchant_id"): pair_stats(h, by),
+                      ("user_id", "merchant_id", "date_received"): receipt_day_stats(h, by),
+                      ("user_id",): join_on(user_reach_stats(h, by), u, b + ["user_id"], "left")}, by)
+    return out.select(*x.columns, *_pair_ratios())
+
+
+def _pair_ratios() -> list[Column]:
+    """A6 columns in order, with the ratios over the user's used (u2) and unused (u3) rows."""
     c = F.col
-    return out.select(
-        *x.columns, "um1", "um2", "um3", ratio(c("um3"), c("um1")).alias("um4"),
-        ratio(c("um2"), c("__u3")).alias("um5"), "um6", "um7", "um8", "um9", "um10",
-        ratio(c("um10"), c("um9")).alias("um11"), ratio(c("__u2"), c("um9")).alias("um12"))
+    return ["um1", "um2", "um3", ratio(c("um3"), c("um1")).alias("um4"),
+            ratio(c("um2"), c("u3")).alias("um5"), "um6", "um7", "um8", "um9", "um10",
+            ratio(c("um10"), c("um9")).alias("um11"), ratio(c("u2"), c("um9")).alias("um12")]
 
 
 def user_merchant_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,16 +385,35 @@ def fold_matrix(x: DataFrame, h: DataFrame, h_online: DataFrame, vocabulary: Dat
         F.when(raw.contains(":"), F.lit(1)).otherwise(F.lit(0)).alias("c6"),
         cal.weekday_from_monday0(d).alias("weekday"), F.dayofmonth(d).alias("day"))
     rows = encode_discount(rows, vocabulary, out="discount_type")
-    out = window_stats(rows, by)
-    out = sequence_stats(out, by)
-    out = pair_features(out, h, by)
-    out = (out.join(user_stats(h, by), b + ["user_id"], "left")
-           .join(online_stats(h_online, h, by), b + ["user_id"], "left")
-           .join(merchant_stats(h, by), b + ["merchant_id"], "left")
-           .join(user_coupon_stats(h, by), b + ["user_id", "coupon_id"], "left")
-           .join(user_discount_stats(h, by), b + ["user_id", "discount_raw"], "left")
-           .join(discount_stats(h, by), b + ["discount_raw"], "left"))
-    out = out.join(coupon_stats(h, by), b + ["coupon_id"], "left")
+    day = "date_received"
+
+    def merged(*tables: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        return reduce(lambda a, t: join_on(a, t, b + list(keys), "left"), tables)
+
+    win, seq = window_tables(rows, by), sequence_tables(rows, by)
+    # One table per key, so the receipt rows are shuffled once per key; the
+    # narrow tables are joined first and the wide user and merchant ones last.
+    per_key = {
+        ("coupon_id", day): win[("coupon_id", day)],
+        ("merchant_id", day): win[("merchant_id", day)],
+        ("merchant_id", "coupon_id"): win[("merchant_id", "coupon_id")],
+        ("user_id", "coupon_id", day): merged(win[("user_id", "coupon_id", day)],
+                                              seq[("user_id", "coupon_id", day)],
+                                              keys=("user_id", "coupon_id", day)),
+        ("user_id", day): merged(win[("user_id", day)], seq[("user_id", day)], keys=("user_id", day)),
+        ("user_id", "merchant_id", day): receipt_day_stats(h, by),
+        ("user_id", "merchant_id"): merged(win[("user_id", "merchant_id")], pair_stats(h, by),
+                                           keys=("user_id", "merchant_id")),
+        ("user_id", "coupon_id"): merged(win[("user_id", "coupon_id")], user_coupon_stats(h, by),
+                                         keys=("user_id", "coupon_id")),
+        ("user_id", "discount_raw"): user_discount_stats(h, by),
+        ("discount_raw",): discount_stats(h, by),
+        ("coupon_id",): coupon_stats(h, by),
+        ("merchant_id",): merged(win[("merchant_id",)], merchant_stats(h, by), keys=("merchant_id",)),
+        ("user_id",): merged(win[("user_id",)], user_stats(h, by), user_reach_stats(h, by),
+                             online_stats(h_online, h, by), keys=("user_id",)),
+    }
+    out = _attach(rows, per_key, by).select("*", *[r for r in _pair_ratios() if not isinstance(r, str)])
     out = out.na.fill(0, subset=["u1", "m2"])
     c = F.col
     out = out.withColumn("u33", ratio(c("u32"), c("u47"))).withColumn("u34", ratio(c("u2"), c("u47")))
