@@ -562,3 +562,92 @@ SELECT o.user_id, on_u1, on_u2, on_u2 / on_u1 AS on_u3, on_u4, on_u4 / on_u1 AS
   u3 / nullif(on_u8 + u3, 0) AS on_u11, u2 / nullif(on_u9 + u2, 0) AS on_u12,
   (coalesce(u2, 0) + coalesce(u3, 0)) / nullif(on_u6 + coalesce(u2, 0) + coalesce(u3, 0), 0) AS on_u13
 FROM o LEFT JOIN f ON o.user_id = f.user_id"""
+
+# History rows with their row class, redemption gap and price rate (the
+# discount-terms rule: 1 - saving / threshold for "x:y", else the number).
+_HA2_CLASSES = """
+, hr AS (SELECT *,
+          coupon_id IS NOT NULL AND date_paid IS NOT NULL AS is_used,
+          coupon_id IS NOT NULL AND date_paid IS NULL AS is_unused,
+          coupon_id IS NULL AND date_paid IS NOT NULL AS is_plain,
+          CAST(date_paid - date_received AS INTEGER) AS gap,
+          CASE WHEN len(string_split(discount_raw, ':')) = 2
+                    AND TRY_CAST(string_split(discount_raw, ':')[1] AS DOUBLE) IS NOT NULL
+                    AND TRY_CAST(string_split(discount_raw, ':')[2] AS DOUBLE) IS NOT NULL
+               THEN CASE WHEN TRY_CAST(string_split(discount_raw, ':')[1] AS DOUBLE) <> 0
+                         THEN 1 - TRY_CAST(string_split(discount_raw, ':')[2] AS DOUBLE)
+                                  / TRY_CAST(string_split(discount_raw, ':')[1] AS DOUBLE) END
+               WHEN NOT contains(discount_raw, ':') THEN TRY_CAST(discount_raw AS DOUBLE) END AS rate
+        FROM h)"""
+
+USER_FEATURES_A_SQL = CLEAN_VIEWS_SQL + _HA2 + _HA2_CLASSES + """
+, s AS (SELECT user_id,
+          nullif(count(*) FILTER (WHERE is_used), 0) AS u2,
+          nullif(count(*) FILTER (WHERE is_unused), 0) AS u3,
+          nullif(count(*) FILTER (WHERE is_plain), 0) AS u5,
+          CAST(max(date_paid) FILTER (WHERE is_plain) - min(date_paid) FILTER (WHERE is_plain) AS DOUBLE)
+            / nullif(count(*) FILTER (WHERE is_plain) - 1, 0) AS u6,
+          CAST(max(date_paid) FILTER (WHERE is_used) - min(date_paid) FILTER (WHERE is_used) AS DOUBLE)
+            / nullif(count(*) FILTER (WHERE is_used) - 1, 0) AS u7,
+          avg(gap) FILTER (WHERE is_used) AS u10,
+          nullif(count(*) FILTER (WHERE is_used AND gap <= 15), 0) AS u21,
+          avg(rate) FILTER (WHERE is_used) AS u45, min(rate) FILTER (WHERE is_used) AS u27,
+          max(rate) FILTER (WHERE is_used) AS u28,
+          nullif(count(DISTINCT coupon_id) FILTER (WHERE is_used), 0) AS u32,
+          avg(distance) FILTER (WHERE is_used) AS u35, min(distance) FILTER (WHERE is_used) AS u36,
+          max(distance) FILTER (WHERE is_used) AS u37,
+          nullif(count(*) FILTER (WHERE contains(discount_raw, ':')), 0) AS u48,
+          nullif(count(*) FILTER (WHERE contains(discount_raw, '.')), 0) AS u49
+        FROM hr GROUP BY user_id)
+, t AS (SELECT *, coalesce(u2, 0) + coalesce(u3, 0) AS u1, u2 + u5 AS u25 FROM s)
+SELECT user_id, u1, u2, u3, u2 / nullif(u1, 0) AS u4, u5, u6, u7, u6 / 15 AS u8, u7 / 15 AS u9,
+  u10, u10 / 15 AS u11, u2 / nullif(u3, 0) AS u19, u2 / nullif(u25, 0) AS u20, u21,
+  u21 / nullif(u2, 0) AS u22, u21 / nullif(u3, 0) AS u23, u21 / nullif(u1, 0) AS u24, u25,
+  u27, u28, u32, u35, u36, u37, u45, u48, u49
+FROM t"""
+
+MERCHANT_FEATURES_A_SQL = CLEAN_VIEWS_SQL + _HA2 + _HA2_CLASSES + """
+, s AS (SELECT merchant_id,
+          nullif(count(*) FILTER (WHERE date_paid IS NOT NULL), 0) AS m0,
+          nullif(count(*) FILTER (WHERE is_used), 0) AS m1,
+          nullif(count(*) FILTER (WHERE date_received IS NOT NULL), 0) AS m3,
+          nullif(count(*) FILTER (WHERE is_unused), 0) AS m7,
+          avg(rate) FILTER (WHERE is_used) AS m8, max(rate) FILTER (WHERE is_used) AS m9,
+          min(rate) FILTER (WHERE is_used) AS m10,
+          nullif(count(DISTINCT user_id) FILTER (WHERE is_used), 0) AS m11,
+          nullif(count(DISTINCT user_id) FILTER (WHERE date_received IS NOT NULL), 0) AS m12,
+          nullif(count(DISTINCT coupon_id) FILTER (WHERE is_used), 0) AS m15,
+          nullif(count(DISTINCT coupon_id) FILTER (WHERE date_received IS NOT NULL), 0) AS m18,
+          CAST(max(date_paid) FILTER (WHERE is_used) - min(date_paid) FILTER (WHERE is_used) AS DOUBLE)
+            / nullif(count(*) FILTER (WHERE is_used) - 1, 0) AS m20,
+          avg(distance) FILTER (WHERE is_used) AS m21, min(distance) FILTER (WHERE is_used) AS m22,
+          max(distance) FILTER (WHERE is_used) AS m23
+        FROM hr GROUP BY merchant_id)
+SELECT merchant_id, m0, m1, coalesce(m0, 0) - coalesce(m1, 0) AS m2, m3, m1 / nullif(m3, 0) AS m4, m7,
+  m8, m9, m10, m11, m12, m11 / nullif(m12, 0) AS m13, m1 / nullif(m12, 0) AS m14, m15, m18,
+  m15 / nullif(m18, 0) AS m19, m20, m21, m22, m23
+FROM s"""
+
+USER_MERCHANT_FEATURES_A_SQL = CLEAN_VIEWS_SQL + _HA2 + _XA2 + _HA2_CLASSES + """
+, p AS (SELECT user_id, merchant_id,
+          nullif(count(*) FILTER (WHERE coupon_id IS NOT NULL), 0) AS um1,
+          nullif(count(*) FILTER (WHERE is_unused), 0) AS um2,
+          nullif(count(*) FILTER (WHERE is_used), 0) AS um3,
+          nullif(count(*) FILTER (WHERE date_paid IS NOT NULL), 0) AS um6,
+          nullif(count(*) FILTER (WHERE is_plain), 0) AS um7
+        FROM hr GROUP BY user_id, merchant_id)
+, d AS (SELECT user_id, merchant_id, date_received, count(*) AS um8
+        FROM hr WHERE date_received IS NOT NULL GROUP BY user_id, merchant_id, date_received)
+, u AS (SELECT user_id,
+          nullif(count(*) FILTER (WHERE is_used), 0) AS u2,
+          nullif(count(*) FILTER (WHERE is_unused), 0) AS u3,
+          nullif(count(DISTINCT merchant_id), 0) AS um9,
+          nullif(count(DISTINCT merchant_id) FILTER (WHERE is_used), 0) AS um10
+        FROM hr GROUP BY user_id)
+SELECT x.user_id, x.merchant_id, x.coupon_id, x.discount_raw, x.distance, x.date_received, x.date_paid,
+  um1, um2, um3, um3 / nullif(um1, 0) AS um4, um2 / nullif(u3, 0) AS um5, um6, um7, um8, um9, um10,
+  um10 / nullif(um9, 0) AS um11, u2 / nullif(um9, 0) AS um12
+FROM x
+LEFT JOIN p ON p.user_id = x.user_id AND p.merchant_id = x.merchant_id
+LEFT JOIN d ON d.user_id = x.user_id AND d.merchant_id = x.merchant_id AND d.date_received = x.date_received
+LEFT JOIN u ON u.user_id = x.user_id"""
