@@ -44,3 +44,34 @@ def test_fold2_online_columns_match_online_job(spark, odd, fold2):
             .join(online, "user_id", "left").select("user_id", *recipe_a.ONLINE))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+@pytest.mark.parametrize("job,keys,cols,zero", [
+    (recipe_a.user_features_a, ["user_id"], recipe_a.USER, ["u1"]),
+    (recipe_a.merchant_features_a, ["merchant_id"], recipe_a.MERCHANT, ["m2"]),
+    (recipe_a.coupon_features_a, ["coupon_id"], recipe_a.COUPON, []),
+    (recipe_a.discount_usage_features_a, ["discount_raw"], recipe_a.DISCOUNT, []),
+], ids=["user", "merchant", "coupon", "discount"])
+def test_fold2_entity_columns_match_entity_job(spark, odd, fold2, job, keys, cols, zero):
+    table = job(spark, odd)
+    got = fold2.select(*keys, *cols).distinct()
+    want = (fold2.select(*keys).distinct().join(table, keys, "left")
+            .select(*keys, *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in zero else F.col(c)
+                             for c in cols]))
+    assert got.count() == want.count() > 0
+    assert _as_double_keys(got, keys, cols).exceptAll(_as_double_keys(want, keys, cols)).count() == 0
+
+
+def test_fold2_offer_columns_match_user_offer_job(spark, odd, fold2):
+    keys = ["user_id", "coupon_id", "discount_raw"]
+    cols = recipe_a.USER_COUPON + recipe_a.USER_DISCOUNT
+    offers = fold2.where(F.col("coupon_id").isNotNull() & F.col("discount_raw").isNotNull())
+    got = offers.select(*keys, *cols).distinct()
+    want = offers.select(*keys).distinct().join(recipe_a.user_offer_features_a(spark, odd), keys, "left")
+    assert got.count() == want.count() > 0
+    assert _as_double_keys(got, keys, cols).exceptAll(_as_double_keys(want, keys, cols)).count() == 0
+
+
+def _as_double_keys(df, keys, cols):
+    # means of doubles may differ in the last bits with the order of summation
+    return df.select(*keys, *[F.round(F.col(c).cast("double"), 9).alias(c) for c in cols])
