@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 SUMMARY_QUANTILES = [(0.25, "q25"), (0.5, "median"), (0.75, "q75")]
 
 
-def ranked_values(df: DataFrame, col: str) -> DataFrame:
-    """Non-missing values of ``col`` as doubles with their 0-based rank ``__rank`` in sorted order.
+def ranked_values(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
+    """Non-missing values of ``col`` as doubles with their 0-based rank ``__rank`` in sorted order,
+    and a one-row table with their number ``__n``.
 
     The values are range-partitioned and sorted locally; a tiebreak column
     lets repeats of one value spread over several partitions, so a value
@@ -33,16 +34,17 @@ def ranked_values(df: DataFrame, col: str) -> DataFrame:
     starts = starts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     # One row per partition of the sort, so the broadcast side is bounded by the partition count.
     out = parts.join(F.broadcast(starts.select("__pid", "__first", "__offset")), "__pid")
-    return out.select("__v", (F.col("__offset") + F.col("__i") - F.col("__first")).alias("__rank"))
+    ranked = out.select("__v", (F.col("__offset") + F.col("__i") - F.col("__first")).alias("__rank"))
+    return ranked, starts.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("__n"))
 
 
-def _targets(ranked: DataFrame, probs: list[float]) -> DataFrame:
+def _targets(n: DataFrame, probs: list[float]) -> DataFrame:
     """Per needed rank, the tags ``"<i>lo"`` / ``"<i>hi"`` of the quantiles that read it.
 
     Quantile ``p`` of ``n`` values sits at position ``p * (n - 1)``, between
-    the order statistics at its floor and its ceiling.
+    the order statistics at its floor and its ceiling.  ``n`` is the
+    one-row count of the values.
     """
-    n = ranked.agg(F.count(F.lit(1)).alias("__n"))
     rows = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("__n") - 1)
@@ -58,11 +60,11 @@ def summary(df: DataFrame, col: str, quantiles: list[tuple[float, str]] = SUMMAR
     Missing values (NULL, NaN) are left out.  Quantiles interpolate linearly
     between neighbouring order statistics; every figure is exact.
     """
-    ranked = ranked_values(df, col)
+    ranked, n = ranked_values(df, col)
     probs = [p for p, _ in quantiles]
     # At most two rows per quantile: a size bound fixed by the caller.
-    tagged = ranked.join(F.broadcast(_targets(ranked, probs)), "__rank", "left")
-    v, n = F.col("__v"), F.col("count")
+    tagged = ranked.join(F.broadcast(_targets(n, probs)), "__rank", "left")
+    v, count = F.col("__v"), F.col("count")
 
     def at(tag: str):
         return F.max(F.when(F.array_contains(F.col("__tags"), tag), v))
@@ -74,7 +76,7 @@ def summary(df: DataFrame, col: str, quantiles: list[tuple[float, str]] = SUMMAR
     out = tagged.agg(*aggs)
     cols = [F.col("count"), F.col("mean"), F.col("std"), F.col("min")]
     for i, (p, name) in enumerate(quantiles):
-        pos = F.lit(p) * (n - 1)
+        pos = F.lit(p) * (count - 1)
         lo, hi = F.col(f"__{i}lo"), F.col(f"__{i}hi")
         cols.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(name))
     return out.select(*cols, F.col("max"))
