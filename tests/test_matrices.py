@@ -8,7 +8,7 @@ on their own.  Fold 2's rows of the matrix must carry the same values.
 import pytest
 from pyspark.sql import functions as F
 
-from redeemkit.plans import recipe_a
+from redeemkit.plans import discounts, recipe_a
 
 ROW_KEYS = ["user_id", "merchant_id", "coupon_id", "discount_raw", "distance", "date_received",
             "date_paid"]
@@ -75,3 +75,25 @@ def test_fold2_offer_columns_match_user_offer_job(spark, odd, fold2):
 def _as_double_keys(df, keys, cols):
     # means of doubles may differ in the last bits with the order of summation
     return df.select(*keys, *[F.round(F.col(c).cast("double"), 9).alias(c) for c in cols])
+
+
+def test_fold2_row_columns_match_discount_and_calendar_jobs(spark, odd, fold2):
+    texts = fold2.where(F.col("discount_raw").isNotNull())
+    got = texts.select("discount_raw", "discount_rate_x", "discount_rate_y", "discount_rate",
+                       "discount_type").distinct()
+    terms = discounts.discount_terms(spark, odd).join(
+        discounts.discount_vocabulary_codes(spark, odd).select("discount_raw", "code"), "discount_raw")
+    want = texts.select("discount_raw").distinct().join(terms, "discount_raw", "left").select(
+        "discount_raw", F.col("threshold").alias("discount_rate_x"), F.col("saving").alias("discount_rate_y"),
+        F.col("rate").alias("discount_rate"), F.col("code").alias("discount_type"))
+    keys = ["discount_raw"]
+    cols = ["discount_rate_x", "discount_rate_y", "discount_rate", "discount_type"]
+    assert got.count() == want.count() > 0
+    assert _as_double_keys(got, keys, cols).exceptAll(_as_double_keys(want, keys, cols)).count() == 0
+
+    days = fold2.select("date_received", "weekday", "day").distinct()
+    calendar = discounts.receipt_calendar(spark, odd).select(
+        "date_received", F.col("weekday_a").alias("weekday"), F.col("day_of_month").alias("day"))
+    want_days = days.select("date_received").join(calendar, "date_received", "left")
+    assert days.count() == want_days.count() > 0
+    assert days.exceptAll(want_days.select(days.columns)).count() == 0
