@@ -8,7 +8,9 @@ on their own.  Fold 2's rows of the matrix must carry the same values.
 import pytest
 from pyspark.sql import functions as F
 
-from redeemkit.plans import discounts, recipe_a
+from redeemkit.plans import discounts, folds, recipe_a
+from redeemkit.sources import inputs
+from redeemkit.sources.schemas import SOURCE_COLUMNS
 
 ROW_KEYS = ["user_id", "merchant_id", "coupon_id", "discount_raw", "distance", "date_received",
             "date_paid"]
@@ -97,3 +99,25 @@ def test_fold2_row_columns_match_discount_and_calendar_jobs(spark, odd, fold2):
     want_days = days.select("date_received").join(calendar, "date_received", "left")
     assert days.count() == want_days.count() > 0
     assert days.exceptAll(want_days.select(days.columns)).count() == 0
+
+
+@pytest.mark.parametrize("number", [1, 2, 3])
+def test_each_fold_equals_its_own_matrix(spark, odd, number):
+    f = folds.fold("A", number)
+    log, web = inputs.coupon_log(spark, odd), inputs.web_actions(spark, odd)
+    h = folds.history(log, f).select(*SOURCE_COLUMNS)
+    h_on = folds.history(web, f).drop("ingested_at")
+    if f.label is not None:
+        x = folds.label_window(log, f).select(*SOURCE_COLUMNS)
+    else:
+        x = inputs.coupon_offers(spark, odd).select(
+            *[F.lit(None).cast("date").alias(c) if c == "date_paid" else F.col(c) for c in SOURCE_COLUMNS])
+    alone = recipe_a.fold_matrix(x, h, h_on, inputs.discount_codes(spark, odd), F.lit(f.label is not None))
+    tagged = recipe_a.recipe_a_feature_matrices(spark, odd).where(F.col("fold") == number).drop("fold")
+    assert tagged.columns == alone.columns
+    keys = [c for c, t in alone.dtypes if t not in ("double", "float")]
+    cols = [c for c in alone.columns if c not in keys]
+    a, b = _as_double_keys(alone, keys, cols), _as_double_keys(tagged, keys, cols)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0
+    assert b.exceptAll(a).count() == 0
