@@ -10,6 +10,8 @@ the corpus however many passes a corpus is given.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,7 +22,8 @@ from redeemkit.llm import text as tx
 from redeemkit.sources import storage
 
 WINDOW = 100
-PASSES = 12
+PASSES = 16
+BUCKET_BYTES = 8 << 20
 
 
 def _stored_slices(docs: DataFrame, run: str) -> DataFrame:
@@ -43,20 +46,15 @@ def _stored_slices(docs: DataFrame, run: str) -> DataFrame:
     return storage.staged(ordered.mapInArrow(join, f"slice long, doc_ids array<{kind}>, ends array<long>, data binary"), run, "slices")
 
 
-def _windows(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every window that lies within one document, and where it starts."""
-    n = len(data) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    inside = np.ones(n, bool)
+def _windows(data: np.ndarray, ends: np.ndarray, size: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every window, and the pass that handles it: ``passes`` for those that cross documents."""
+    if len(data) < size:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint8)
+    hashes = tx.every_window_hash(data, size)
+    turn = ((hashes >> np.uint64(40) & np.uint64(0xFFFF)) * np.uint64(passes) >> np.uint64(16)).astype(np.uint8)
     for end in ends[ends < len(data)]:
-        inside[max(end - size + 1, 0):end] = False
-    start = np.flatnonzero(inside)
-    return tx.span_hashes(data, start, start + size), start
-
-
-def _turn(hashes: np.ndarray, passes: int) -> np.ndarray:
-    return (hashes & np.uint64(0xFFFF)) % np.uint64(passes)
+        turn[max(end - size + 1, 0):end] = passes
+    return hashes, turn
 
 
 def _bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -70,8 +68,8 @@ def _asked(slices: DataFrame, turn: int, passes: int, buckets: int, size: int) -
         for batch in batches:
             for i in range(batch.num_rows):
                 data = np.frombuffer(batch.column("data")[i].as_buffer(), np.uint8)
-                hashes, _ = _windows(data, np.array(batch.column("ends")[i].as_py(), np.int64), size)
-                keys = np.unique(hashes[_turn(hashes, passes) == turn])
+                hashes, turns = _windows(data, np.array(batch.column("ends")[i].as_py(), np.int64), size, passes)
+                keys = np.unique(tx.mix(hashes[turns == turn]))
                 edges = _bucket_edges(keys, buckets)
                 full = np.flatnonzero(np.diff(edges))
                 yield pa.RecordBatch.from_arrays(
@@ -97,12 +95,11 @@ def _seen_earlier(table: pa.Table) -> pa.Table:
 
 def covered(data: np.ndarray, ends: np.ndarray, answers: dict[tuple[int, int], bytes], passes: int, buckets: int, size: int) -> np.ndarray:
     """True for each byte of a slice inside a window that also starts earlier."""
-    hashes, start = _windows(data, ends, size)
-    turns = _turn(hashes, passes)
+    hashes, turns = _windows(data, ends, size, passes)
     edge = np.zeros(len(data) + 1, np.int64)
     for turn in range(passes):
         mine = np.flatnonzero(turns == turn)
-        keys, first, which = np.unique(hashes[mine], return_index=True, return_inverse=True)
+        keys, first, which = np.unique(tx.mix(hashes[mine]), return_index=True, return_inverse=True)
         edges = _bucket_edges(keys, buckets)
         seen = np.zeros(len(keys), bool)
         for b in np.flatnonzero(np.diff(edges)):
@@ -110,12 +107,24 @@ def covered(data: np.ndarray, ends: np.ndarray, answers: dict[tuple[int, int], b
             seen[edges[b]:edges[b + 1]] = np.unpackbits(np.frombuffer(answers[turn, int(b)], np.uint8), count=length)
         again = np.ones(len(mine), bool)
         again[first] = False
-        hit = start[mine[again | seen[which]]]
+        hit = mine[again | seen[which]]
         edge[hit] += 1
         edge[hit + size] -= 1
     return np.cumsum(edge[:-1]) > 0
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession):
+    """Let Spark delete each query's shuffle files once its result is stored."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def removals(docs: DataFrame, size: int = WINDOW, passes: int = PASSES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``removed`` (spans of bytes) and ``kept`` (the remaining bytes) per document.
 
@@ -127,13 +136,15 @@ def removals(docs: DataFrame, size: int = WINDOW, passes: int = PASSES) -> DataF
     spark = docs.sparkSession
     run = storage.new_run_dir(spark, "repeated_bytes")
     slices = _stored_slices(docs, run)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    windows = slices.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * windows // passes // BUCKET_BYTES + 1)
     answers = None
-    for turn in range(passes):
-        found = (_asked(slices, turn, passes, buckets, size).groupBy("bucket")
-                 .applyInArrow(_seen_earlier, "slice long, bucket int, seen binary"))
-        part = storage.staged(found, run, f"seen-{turn}").withColumn("turn", F.lit(turn))
-        answers = part if answers is None else answers.union(part)
+    with _shuffles_removed(spark):
+        for turn in range(passes):
+            found = (_asked(slices, turn, passes, buckets, size).groupBy("bucket")
+                     .applyInArrow(_seen_earlier, "slice long, bucket int, seen binary"))
+            part = storage.staged(found, run, f"seen-{turn}").withColumn("turn", F.lit(turn))
+            answers = part if answers is None else answers.union(part)
     told = answers.groupBy("slice").agg(F.collect_list(F.struct("turn", "bucket", "seen")).alias("seen"))
 
     def remove(batches):

@@ -89,17 +89,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+_tables: dict[int, np.ndarray] = {}
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """The first ``n`` powers of ``base``; the longest table so far is kept."""
+    table = _tables.get(int(base))
+    if table is None or len(table) < n:
+        table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        table[0] = 1
+        _tables[int(base)] = table = np.cumprod(table, dtype=np.uint64)
+    return table[:n]
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``data[start:end]``; equal bytes hash alike wherever they stand."""
+def _sums(data: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_MULTIPLIER, len(data)), dtype=np.uint64, out=sums[1:])
+    return sums
+
+
+def every_window_hash(data: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hash of the ``size`` bytes from each byte on, without the final scrambling of ``mix``."""
+    sums = _sums(data)
+    out = sums[size:] - sums[:-size]
+    out *= _powers(_INVERSE, len(out))
+    return out
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of each ``data[start:end]``; equal bytes hash alike wherever they stand."""
+    sums = _sums(data)
     return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start]
                + (end - start).astype(np.uint64))
 
