@@ -57,7 +57,8 @@ def blocked_shapes(pages: DataFrame, run: str, least_pages: int = 5, least_diffe
     unknown).  A branch stays apart if it has ``least_pages`` pages and its
     share of bad pages differs from its siblings' by ``least_difference``
     standard errors.  Shares are smoothed towards the overall one with the
-    weight of ``strength`` pages.
+    weight of ``strength`` pages.  A template without a known bad page is
+    never blocked.
     """
     total = lambda: [F.sum(c).alias(c) for c in ("n", "known", "bad")]
     shapes = storage.staged(
@@ -71,9 +72,9 @@ def blocked_shapes(pages: DataFrame, run: str, least_pages: int = 5, least_diffe
         shapes = shapes.withColumn("segment", F.coalesce(F.try_element_at("segments", F.lit(depth + 1)), F.lit("")))
         branches = shapes.groupBy("host", "template", "segment").agg(*total())
         siblings = branches.groupBy("host", "template").agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
-        others, pooled = F.col("all_known") - F.col("known"), F.col("all_bad") / F.col("all_known")
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("known") + 1 / others))
-        gap = F.abs(F.col("bad") / F.col("known") - (F.col("all_bad") - F.col("bad")) / others)
+        others, pooled = F.col("all_known") - F.col("known"), F.try_divide("all_bad", "all_known")
+        error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "known") + F.try_divide(F.lit(1), others)))
+        gap = F.abs(F.try_divide("bad", "known") - F.try_divide(F.col("all_bad") - F.col("bad"), others))
         apart = F.when((F.col("known") > 0) & (others > 0) & (pooled > 0) & (pooled < 1), gap >= least_difference * error)
         named = branches.join(siblings, ["host", "template"]).select(
             "host", "template", "segment",
@@ -81,7 +82,7 @@ def blocked_shapes(pages: DataFrame, run: str, least_pages: int = 5, least_diffe
         shapes = (shapes.join(named, ["host", "template", "segment"])
                   .withColumn("template", F.concat("template", F.lit("/"), "_name")).drop("_name", "segment"))
     purity = (F.col("bad") + strength * whole["bad"] / whole["known"]) / (F.col("known") + strength)
-    blocked = shapes.groupBy("host", "template").agg(*total()).where(purity >= least_purity).select("host", "template")
+    blocked = shapes.groupBy("host", "template").agg(*total()).where((F.col("bad") > 0) & (purity >= least_purity)).select("host", "template")
     return shapes.join(blocked, ["host", "template"]).select("host", "segments")
 
 
