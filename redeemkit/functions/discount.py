@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def _number(c: Column) -> Column:
-    return c.try_cast("double")
+    """The value of digits with an optional fraction; NULL for any other text, also with white space around."""
+    return F.when(c.rlike(r"^[0-9]+(\.[0-9]+)?\z"), c.try_cast("double"))
 
 
 def threshold(c: Column) -> Column:

@@ -14,8 +14,3 @@ def collapse_copies(df: DataFrame, keys: list[str], time_col: str = "ingested_at
     repeated millions of times costs one partial row per mapper.
     """
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(copies), F.min(time_col).alias(first))
-
-
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Whole-row distinct over ``cols``."""
-    return df.select(*cols).dropDuplicates()

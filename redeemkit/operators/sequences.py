@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from redeemkit.operators.joins import join_on
-
 
 def day_profile(x: DataFrame, keys: list[str], day: str = "date_received",
                 prefix: str = "") -> DataFrame:
@@ -34,36 +32,3 @@ def day_profile(x: DataFrame, keys: list[str], day: str = "date_received",
         F.lead(day).over(w).alias(f"{prefix}next_day"),
         F.count(F.lit(1)).over(w_all).alias(f"{prefix}days"),
     )
-
-
-def counts_before_after(x: DataFrame, keys: list[str], before: str, after: str,
-                        day: str = "date_received") -> DataFrame:
-    """Add rows of the same group on strictly earlier and strictly later days."""
-    prof = day_profile(x, keys, day).select(
-        *keys, day, F.col("before").alias(before), F.col("after").alias(after))
-    return join_on(x, prof, keys + [day], "left")
-
-
-def neighbour_gaps(x: DataFrame, keys: list[str], gap_before: str, gap_after: str,
-                   day: str = "date_received", missing: int = -1) -> DataFrame:
-    """Add days since the group's previous receipt day and to its next one."""
-    prof = day_profile(x, keys, day).select(
-        *keys, day,
-        F.coalesce(F.datediff(day, "prev_day"), F.lit(missing)).alias(gap_before),
-        F.coalesce(F.datediff("next_day", day), F.lit(missing)).alias(gap_after))
-    return join_on(x, prof, keys + [day], "left")
-
-
-def first_last_flags(x: DataFrame, keys: list[str], first: str, last: str,
-                     day: str = "date_received") -> DataFrame:
-    """1 on the group's earliest (latest) day, else 0; -1 when the group has one row."""
-    stats = x.groupBy(*keys).agg(F.min(day).alias("__first"), F.max(day).alias("__last"),
-                                 F.count(F.lit(1)).alias("__rows"))
-    out = join_on(x, stats, keys, "left")
-
-    def flag(edge: str):
-        return (F.when(F.col("__rows") == 1, F.lit(-1))
-                .when(F.col(day) == F.col(edge), F.lit(1)).otherwise(F.lit(0)))
-
-    return out.withColumn(first, flag("__first")).withColumn(last, flag("__last")).drop(
-        "__first", "__last", "__rows")

@@ -92,11 +92,11 @@ def label_hint(f: Fold) -> Column:
 
 
 def history_hint(f: Fold) -> Column:
-    """Raw-text predicate implied by :func:`in_history` (for scan pushdown)."""
-    received = raw_range_hint(F.col("date_received"), *f.arm_received)
-    if f.arm == NO_COUPON:
-        received = F.col("coupon_id").isNull() & received
-    return raw_range_hint(F.col("date_paid"), *f.paid) | received
+    """Raw-text predicate implied by :func:`in_history` (for scan pushdown).
+
+    It tests dates only: a raw coupon id may be missing as the text ``null``.
+    """
+    return raw_range_hint(F.col("date_paid"), *f.paid) | raw_range_hint(F.col("date_received"), *f.arm_received)
 
 
 def label_window(log: DataFrame, f: Fold) -> DataFrame:

@@ -48,6 +48,8 @@ WINDOW = ["m5", "m6", "c5", "o1", "o2", "o7", "o8", "o9", "o10", "o11", "o12", "
 SEQUENCE = ["o3", "o4", "o5", "o6", "o17", "o18"]
 ONLINE = ["on_u1", "on_u2", "on_u3", "on_u4", "on_u5", "on_u6", "on_u7", "on_u8", "on_u9", "on_u10",
           "on_u11", "on_u12", "on_u13"]
+#: Distance class of receipts whose distance is unknown, beyond the farthest known class.
+UNKNOWN_DISTANCE = 11
 ROW = ["distance", "discount_rate", "weekday", "day", "discount_type", "c6"]
 #: The 115 model inputs of recipe A.
 PREDICTORS = (ROW + USER + USER_COUPON + USER_DISCOUNT + MERCHANT + COUPON + DISCOUNT + PAIR
@@ -414,7 +416,7 @@ def fold_matrix(x: DataFrame, h: DataFrame, h_online: DataFrame, vocabulary: Dat
                              online_stats(h_online, h, by), keys=("user_id",)),
     }
     out = _attach(rows, per_key, by).select("*", *[r for r in _pair_ratios() if not isinstance(r, str)])
-    out = out.na.fill(0, subset=["u1", "m2"])
+    out = out.na.fill(0, subset=["u1", "m2"]).na.fill(UNKNOWN_DISTANCE, subset=["distance"])
     c = F.col
     out = out.withColumn("u33", ratio(c("u32"), c("u47"))).withColumn("u34", ratio(c("u2"), c("u47")))
     label = F.when(c("__labelled"), ev.label_binary()).cast("int").alias("label")

@@ -4,8 +4,7 @@ Jobs never overwrite or delete: every run writes below a fresh run folder
 inside the job's area of the shared work folder (the session's
 ``spark.checkpoint.dir``), and a table is complete once Spark's commit has
 written its ``_SUCCESS`` marker.  A rerun after a stop therefore starts a
-new folder; readers pick the newest complete run, so output is never
-duplicated or half-read.
+new folder, and a job reads only what its own run has completed.
 """
 
 from __future__ import annotations
@@ -81,7 +80,3 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(hpath)
     return sorted(str(s.getPath().toString()) for s in (found or []))
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    return bool(glob_paths(spark, os.path.join(path, "_SUCCESS")))

@@ -33,7 +33,7 @@ def fold2(spark, odd):
 ], ids=["window", "sequence", "user_merchant"])
 def test_fold2_rows_match_single_fold_job(spark, odd, fold2, job, cols):
     got = _as_double(fold2, cols)
-    want = _as_double(job(spark, odd), cols)
+    want = _as_double(job(spark, odd).na.fill(recipe_a.UNKNOWN_DISTANCE, subset=["distance"]), cols)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
