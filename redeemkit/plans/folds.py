@@ -11,7 +11,8 @@ presets; the functions accept any dates.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,17 @@ def history_hint(f: Fold) -> Column:
     return raw_range_hint(F.col("date_paid"), *f.paid) | raw_range_hint(F.col("date_received"), *f.arm_received)
 
 
+def any_hint(fs) -> Column:
+    """Raw-text predicate implied by the label window or history of any fold of ``fs``."""
+    hints = [history_hint(f) for f in fs] + [label_hint(f) for f in fs if f.label is not None]
+    return reduce(lambda a, b: a | b, hints)
+
+
+def with_unredeemed(fs) -> tuple[Fold, ...]:
+    """The same folds, whose histories also hold coupons that were received and never used."""
+    return tuple(replace(f, arm=NOT_PAID) for f in fs)
+
+
 def label_window(log: DataFrame, f: Fold) -> DataFrame:
     return log.where(in_label_window(f))
 

@@ -282,30 +282,34 @@ def online_stats(h_online: DataFrame, h: DataFrame, by: tuple[str, ...] = ()) ->
 
 # ---------------------------------------------------------------- fold-2 feature tables
 
-def _fold2(spark: SparkSession, data_dir: str):
+def _fold2_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     f = folds.fold("A", 2)
-    log = inputs.coupon_log(spark, data_dir)
-    return folds.label_window(log, f), folds.history(log, f)
+    return folds.label_window(inputs.coupon_log(spark, data_dir, folds.label_hint(f)), f)
+
+
+def _fold2_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = folds.fold("A", 2)
+    return folds.history(inputs.coupon_log(spark, data_dir, folds.history_hint(f)), f)
 
 
 def user_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """27 per-customer statistics over the fold-2 history."""
-    return user_stats(_fold2(spark, data_dir)[1])
+    return user_stats(_fold2_history(spark, data_dir))
 
 
 def merchant_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 per-shop statistics over the fold-2 history."""
-    return merchant_stats(_fold2(spark, data_dir)[1])
+    return merchant_stats(_fold2_history(spark, data_dir))
 
 
 def coupon_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-coupon issue and redemption counts and redemption cadence (fold-2 history)."""
-    return coupon_stats(_fold2(spark, data_dir)[1])
+    return coupon_stats(_fold2_history(spark, data_dir))
 
 
 def discount_usage_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per discount text: appearances, uses and non-uses in the fold-2 history."""
-    return discount_stats(_fold2(spark, data_dir)[1])
+    return discount_stats(_fold2_history(spark, data_dir))
 
 
 def user_offer_stats(x: DataFrame, h: DataFrame) -> DataFrame:
@@ -323,8 +327,7 @@ def user_offer_stats(x: DataFrame, h: DataFrame) -> DataFrame:
 
 def user_offer_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's history with the coupons and discounts it received in the fold-2 window."""
-    x, h = _fold2(spark, data_dir)
-    return user_offer_stats(x, h)
+    return user_offer_stats(_fold2_receipts(spark, data_dir), _fold2_history(spark, data_dir))
 
 
 def pair_features(x: DataFrame, h: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -347,22 +350,19 @@ def _pair_ratios() -> list[Column]:
 
 def user_merchant_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """12 customer-to-shop statistics for every receipt of the fold-2 window."""
-    x, h = _fold2(spark, data_dir)
-    return pair_features(x.select(*SOURCE_COLUMNS), h)
+    return pair_features(_fold2_receipts(spark, data_dir).select(*SOURCE_COLUMNS), _fold2_history(spark, data_dir))
 
 
 def window_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distinct counts and cadence inside the fold-2 window, on every receipt."""
-    f = folds.fold("A", 2)
-    x = folds.label_window(inputs.coupon_log(spark, data_dir, folds.label_hint(f)), f)
-    out = window_stats(x.select(*SOURCE_COLUMNS))
+    out = window_stats(_fold2_receipts(spark, data_dir).select(*SOURCE_COLUMNS))
     return out.select(*SOURCE_COLUMNS, *WINDOW)
 
 
 def online_features_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer online activity over the fold-2 online history, and cross-channel shares."""
     f = folds.fold("A", 2)
-    h = folds.history(inputs.coupon_log(spark, data_dir, folds.history_hint(f)), f)
+    h = _fold2_history(spark, data_dir)
     h_on = folds.history(inputs.web_actions(spark, data_dir, folds.history_hint(f)), f)
     return online_stats(h_on, h)
 
@@ -425,7 +425,7 @@ def fold_matrix(x: DataFrame, h: DataFrame, h_online: DataFrame, vocabulary: Dat
                       "discount_rate_x", "discount_rate_y", *PREDICTORS, label)
 
 
-def matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrices(spark: SparkSession, data_dir: str, include_unredeemed: bool = False) -> DataFrame:
     """All three folds in one plan, tagged with ``fold`` (last column).
 
     Each log is scanned once: a row is repeated for every fold whose
@@ -434,11 +434,15 @@ def matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     The tagged history, online history and receipts are stored once in a
     run folder of the shared work folder, and every aggregation reads
     those compact tables.
+
+    By default a history holds purchases and rows without coupon.  With
+    ``include_unredeemed`` its second range takes every row never paid, so
+    the statistics on unused coupons have values.
     """
-    fs = folds.RECIPE_A
+    fs = folds.with_unredeemed(folds.RECIPE_A) if include_unredeemed else folds.RECIPE_A
     run = new_run_dir(spark, "recipe_a_matrices")
-    log = inputs.coupon_log(spark, data_dir)
-    web = inputs.web_actions(spark, data_dir)
+    log = inputs.coupon_log(spark, data_dir, folds.any_hint(fs))
+    web = inputs.web_actions(spark, data_dir, folds.any_hint(fs))
     h = staged(folds.tagged(log, fs, "history").select("fold", *SOURCE_COLUMNS), run, "history")
     h_on = staged(folds.tagged(web, fs, "history").drop("ingested_at"), run, "online_history")
     labelled = folds.tagged(log, fs, "label").select("fold", *SOURCE_COLUMNS)
@@ -461,6 +465,11 @@ def recipe_a_feature_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrices(spark, data_dir)
 
 
+def recipe_a_feature_matrices_with_unredeemed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stacked recipe A matrices whose histories also count coupons that were never used."""
+    return matrices(spark, data_dir, include_unredeemed=True)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _HA2 = """
