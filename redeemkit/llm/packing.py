@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from redeemkit.llm import text as tx
-from redeemkit.llm.tokens import Encoder, tokenizer_json
+from redeemkit.llm.tokens import shared_encoder, tokenizer_json
 from redeemkit.sources import storage
 
 CAPACITY = 4096
@@ -43,7 +43,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int
         kinds["ids"] = pa.binary()
 
     def cut(batches):
-        encoder = Encoder(shared.value)
+        encoder = shared_encoder(shared.value)
         for part in tx.slices(batches, "text"):
             rows, which = [], []
             for i, ids in enumerate(encoder.encode(part.column("text").to_pylist())):

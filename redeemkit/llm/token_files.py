@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from redeemkit.llm import range_coder
 from redeemkit.llm import text as tx
-from redeemkit.llm.tokens import Encoder, tokenizer_json
+from redeemkit.llm.tokens import shared_encoder, tokenizer_json
 from redeemkit.sources import storage
 
 END_ID = 0
@@ -37,7 +37,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, grou
     key = pa.int64() if dict(docs.dtypes)["doc_id"] == "bigint" else None
 
     def code(batches):
-        encoder, shard = Encoder(shared.value), TaskContext.get().partitionId()
+        encoder, shard = shared_encoder(shared.value), TaskContext.get().partitionId()
         names, texts, size, part = [], [], 0, 0
 
         def group():
