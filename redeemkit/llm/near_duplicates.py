@@ -5,6 +5,12 @@ it occurred before.  Every sketch entry takes the two k-mers with the
 smallest hashes and keeps them in text order, so documents that share an
 entry tend to be similar in edit distance, not only in vocabulary.  Such
 documents are aligned within a band before they count as linked.
+
+Documents that share an entry form a bucket.  First each meets two members
+of its buckets, which joins most families of copies.  Where a bucket still
+falls apart, its members are compared by their rarest k-mers: two similar
+documents must share one of them, while pages that have only a template in
+common do not.
 """
 
 from __future__ import annotations
@@ -23,6 +29,10 @@ from redeemkit.sources import storage
 K = 5
 ENTRIES = 12
 SIMILARITY = 0.8
+#: A k-mer that more texts hold is ranked by how many do; the most common ones are known to all tasks.
+COMMON_FROM = 16
+COMMON_KMERS = 1_000_000
+_ROUNDING = 1e-6
 _WORD = tx.byte_class(lambda b: b >= 0x80 or chr(b).isalnum())
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 0x20
@@ -156,17 +166,21 @@ def _linked(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.select("a", "b", "a_kmers", "b_kmers").mapInArrow(run, "a binary, b binary")
 
 
-def _candidates(texts: DataFrame, run: str) -> DataFrame:
-    """Pairs of fingerprints worth aligning: each text with two members of every bucket it is in.
+def _members(texts: DataFrame) -> DataFrame:
+    """``key``, ``print``, ``size`` and ``drawn`` (any one member) for each text in a bucket of two or more."""
+    entries = texts.where(F.col("keys").isNotNull()).select("print", F.explode("keys").alias("key"))
+    shared = entries.groupBy("key").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("key", "print"), "print"))["print"].alias("drawn"))
+    return entries.join(shared.where("size > 1"), "key")
+
+
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of fingerprints to align first: each text with two members of every bucket it is in.
 
     One member is the text that shares most buckets with others, usually the
     original of a family of copies; the other is drawn anew in each bucket,
     so that texts far from the original still meet several of their kind.
     The number of pairs grows with the texts, not with the square of a bucket.
     """
-    entries = texts.where(F.col("keys").isNotNull()).select("print", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("key", "print"), "print"))["print"].alias("drawn"))
-    members = storage.staged(entries.join(shared.where("size > 1"), "key"), run, "members")
     weight = members.groupBy("print").agg(F.sum("size").alias("weight"))
     central = (members.select("print", "key").join(weight, "print").groupBy("key")
                .agg(F.max(F.struct("weight", "print"))["print"].alias("central")))
@@ -176,6 +190,77 @@ def _candidates(texts: DataFrame, run: str) -> DataFrame:
             .select(F.least("print", "other").alias("a"), F.greatest("print", "other").alias("b")).distinct())
 
 
+def _unsettled(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """``print`` and ``component`` of the texts in buckets whose members are not all joined and have not all met."""
+    placed = (members.where("size > 3").select("key", "print").join(joined, "print", "left")
+              .withColumn("component", F.coalesce("component", "print")))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return placed.join(apart, "key", "left_semi").select("print", "component").distinct()
+
+
+def _common_kmers(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The k-mers that most of ``texts`` hold, in ascending order, and in how many texts each stands."""
+    def count(batches):
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch.column("kmers").to_pylist()), np.uint32)
+            values, counts = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int32)), pa.array(counts)], ["kmer", "n"])
+
+    found = (texts.select("kmers").mapInArrow(count, "kmer int, n long").groupBy("kmer").agg(F.sum("n").alias("n"))
+             .where(F.col("n") > COMMON_FROM).orderBy(F.desc("n")).limit(COMMON_KMERS).toPandas())
+    values = found["kmer"].to_numpy(np.int32).view(np.uint32)
+    order = np.argsort(values)
+    return values[order], found["n"].to_numpy(np.int64)[order]
+
+
+def _rarest(texts: DataFrame, least: float) -> DataFrame:
+    """The rarest k-mers of each text: so many that a similar text must hold one of them.
+
+    ``place`` counts the rarer k-mers of the text and ``length`` all of them.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_common_kmers(texts))
+
+    def run(batches):
+        common, counts = shared.value
+        for batch in batches:
+            which, places, lengths, chosen = [], [], [], []
+            for i, raw in enumerate(batch.column("kmers").to_pylist()):
+                kmers = np.frombuffer(raw, np.uint32)
+                held = np.zeros(len(kmers), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, kmers), len(common) - 1)
+                    held = np.where(common[at] == kmers, counts[at], 0)
+                first = kmers[np.lexsort((kmers, held))][:int(len(kmers) * (1 - least) + _ROUNDING) + 1]
+                which.append(np.full(len(first), i))
+                places.append(np.arange(len(first)))
+                lengths.append(np.full(len(first), len(kmers)))
+                chosen.append(first)
+            if which:
+                rows = pa.array(np.concatenate(which))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("print").take(rows), batch.column("component").take(rows), pa.array(np.concatenate(chosen).view(np.int32)),
+                     pa.array(np.concatenate(places)), pa.array(np.concatenate(lengths))], ["print", "component", "kmer", "place", "length"])
+
+    return texts.select("print", "component", "kmers").mapInArrow(run, "print binary, component binary, kmer int, place long, length long")
+
+
+def _remaining_pairs(rarest: DataFrame, least: float) -> DataFrame:
+    """Every pair from different components that can be similar.
+
+    Texts of ``m`` and ``n`` k-mers need ``least / (1 + least) * (m + n)`` in
+    common.  So before the first shared one, in order of rarity, each has at
+    most as many k-mers as it can spare.
+    """
+    side = lambda name: rarest.select("kmer", *(F.col(c).alias(f"{name}_{c}") for c in ("print", "component", "place", "length")))
+    spare = lambda x, y: (F.col(f"{x}_length") - least * F.col(f"{y}_length")) / (1 + least) + _ROUNDING
+    shorter = side("a").where(F.col("a_place") <= F.col("a_length") * (1 - least) / (1 + least) + _ROUNDING)
+    ordered = F.struct("a_length", "a_print") < F.struct("b_length", "b_print")
+    pairs = shorter.join(side("b").withColumnRenamed("kmer", "b_kmer"),
+                         (F.col("kmer") == F.col("b_kmer")) & ordered & (F.col("a_component") != F.col("b_component"))
+                         & (F.col("a_place") <= spare("a", "b")) & (F.col("b_place") <= spare("b", "a")))
+    return pairs.select(F.col("a_print").alias("a"), F.col("b_print").alias("b")).distinct()
+
+
 def groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``group_id`` (the smallest ``doc_id`` of its group) for each row of ``docs``.
 
@@ -189,13 +274,21 @@ def groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     known = docs.where(F.col("text").isNotNull())
     seen = storage.staged(_sketched(known), run, "sketches")
     texts = storage.staged(seen.groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), run, "texts")
-    pairs = storage.staged(_candidates(texts, run), run, "pairs")
-    wanted = texts.join(pairs.select(F.col("a").alias("print")).union(pairs.select("b")).distinct(), "print", "left_semi").select("doc_id")
+    members = storage.staged(_members(texts), run, "members")
+    pairs = storage.staged(_first_pairs(members), run, "pairs")
+    wanted = texts.join(members.select("print").distinct(), "print", "left_semi").select("doc_id")
     kmers = storage.staged(_with_kmers(known.select("doc_id", "text").join(wanted, "doc_id", "left_semi")).dropDuplicates(["print"]), run, "kmers")
     side = lambda name: kmers.select(F.col("print").alias(name), F.col("kmers").alias(f"{name}_kmers"))
-    links = storage.staged(_linked(pairs.join(side("a"), "a").join(side("b"), "b"), similarity), run, "links")
-    joined = components(links, run).select(F.col("node").alias("print"), "component")
-    placed = texts.select("print", "doc_id").join(joined, "print", "left").withColumn("component", F.coalesce("component", "print"))
+    aligned = lambda pairs: _linked(pairs.join(side("a"), "a").join(side("b"), "b"), similarity)
+    joined = components(storage.staged(aligned(pairs), run, "links"), run).select(F.col("node").alias("print"), "component")
+    unsettled = storage.staged(_unsettled(members, joined), run, "unsettled")
+    rarest = storage.staged(_rarest(unsettled.join(kmers, "print"), similarity), run, "rarest")
+    more = aligned(storage.staged(_remaining_pairs(rarest, similarity), run, "remaining_pairs"))
+    part = lambda name: unsettled.select(F.col("print").alias(name), F.col("component").alias(f"{name}_component"))
+    bridges = more.join(part("a"), "a").join(part("b"), "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+    merged = components(storage.staged(bridges, run, "bridges"), f"{run}/merged").select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    placed = (texts.select("print", "doc_id").join(joined, "print", "left").withColumn("component", F.coalesce("component", "print"))
+              .join(merged, "component", "left").select("print", "doc_id", F.coalesce("whole", "component").alias("component")))
     named = placed.groupBy("component").agg(F.min("doc_id").alias("group_id"))
     by_print = placed.select("print", "component").join(named, "component").select("print", "group_id")
     return (seen.select("doc_id", "print").join(by_print, "print").select("doc_id", "group_id")
