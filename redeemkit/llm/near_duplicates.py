@@ -135,13 +135,13 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     gives the band.
     """
     total = len(a) + len(b)
-    band = int(total * (1 - least) / (1 + least))
+    band = int(total * (1 - least) / (1 + least) + _ROUNDING)
     if not total or abs(len(a) - len(b)) > band:
         return 0.0
     _, at, to = np.intersect1d(a, b, return_indices=True)
     near = np.abs(at - to) <= band
     at, to = at[near], to[near]
-    if len(at) < least * (total - len(at)):
+    if len(at) + _ROUNDING < least * (total - len(at)):
         return 0.0
     to = to[np.argsort(at)]
     shared = len(to)
