@@ -28,7 +28,9 @@ BEGINNINGS = range(4, 9)
 FUZZY_FROM = 5
 CONTEXT_WORDS = 6
 FEATURES = ("exact", "misspelled", "quoted", "density")
-_WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters, with the digits that stand between them.
+_WORD = re.compile(r"[^\W\d_]+(?:\d+[^\W\d_]+)*")
 _REPORTING = frozenset(
     "said says called calls quote quoted quotes wrote word term sagte nannte zitat wort dit mot citation "
     "dijo palabra cita".split())
@@ -37,11 +39,15 @@ _OPENING, _CLOSING = re.compile(r"[\"“„«‘][^\"”“»’]*$"), re.compil
 
 @dataclass
 class Node:
-    """A trie node; ``whole`` and ``beginning`` say which kinds of term end here."""
+    """A trie node; ``whole`` and ``beginning`` say which kinds of term end here.
+
+    ``inner``, at the root, has letters two to four of the terms that may differ by an edit.
+    """
 
     children: dict[str, Node] = field(default_factory=dict)
     whole: bool = False
     beginning: bool = False
+    inner: set[str] = field(default_factory=set)
 
 
 def build_trie(terms: list[str]) -> Node:
@@ -55,6 +61,8 @@ def build_trie(terms: list[str]) -> Node:
             node.beginning = True
         else:
             node.whole = True
+        if len(term.rstrip("*")) >= FUZZY_FROM:
+            root.inner.add(term[1:4])
     return root
 
 
@@ -62,11 +70,14 @@ def nearest(root: Node, word: str) -> int | None:
     """Fewest edits (0 or 1) that turn ``word``, or its beginning, into a term; None beyond.
 
     Bit ``i`` of ``exact`` and ``edited`` says that ``i`` letters of the word
-    are read with no edit or one.  The first letter must agree, and only
-    terms of ``FUZZY_FROM`` letters or more may differ by an edit.
+    are read with no edit or one.  Only terms of ``FUZZY_FROM`` letters or
+    more may differ by an edit, which can be in any letter.  An edit of the
+    first letter leaves the next three whole; without them the walk starts
+    below the first letter.
     """
+    changed = word[:3] in root.inner or word[1:4] in root.inner or word[2:5] in root.inner
     first = root.children.get(word[:1])
-    if first is None:
+    if first is None and not changed:
         return None
     places: dict[str, int] = {}
     for i, letter in enumerate(word):
@@ -74,7 +85,7 @@ def nearest(root: Node, word: str) -> int | None:
     end = 1 << len(word)
     full = (end << 1) - 1
     best = None
-    states = [(first, 2, 4 & full, 1)]
+    states = [(root, 1, 2 & full, 0) if changed else (first, 2, 4 & full, 1)]
     while states:
         node, exact, edited, depth = states.pop()
         if (node.whole and exact & end) or (node.beginning and exact):
@@ -102,13 +113,15 @@ class Scanner:
         if word not in self.known:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
-            self.known[word] = nearest(self.root, word)
+            # A term can also stand beside a digit, as in "2idiots" or "mp3idiot".
+            parts = [word] if word.isalpha() else [word, *_LETTERS.findall(word)]
+            self.known[word] = min((d for p in parts if (d := nearest(self.root, p[:self.reach])) is not None), default=None)
         return self.known[word]
 
     def features(self, text: str | None) -> tuple[float, ...]:
         """Counts of ``FEATURES`` on a logarithmic scale; zeros for a text without words."""
         lowered = (text or "").lower()
-        words = [w[:self.reach] for w in _WORD.findall(lowered)]
+        words = [w[:self.reach] if w.isalpha() else w for w in _WORD.findall(lowered)]
         found = {w: d for w in set(words) if (d := self._match(w)) is not None}
         if not found:
             return (0.0,) * len(FEATURES)
@@ -137,8 +150,9 @@ def learn_lexicon(labelled: DataFrame, least_documents: int = 4, least_share: fl
     """Terms that occur almost only in toxic documents (``text``, ``toxic``).
 
     A term must be in ``least_documents`` toxic ones, which make up
-    ``least_share`` of all that hold it.  Terms that a shorter chosen
-    beginning already covers are left out; at most ``MAX_TERMS`` are kept.
+    ``least_share`` of all that hold it.  Beginnings that a shorter chosen one
+    already covers are left out; whole words stay, since their misspellings
+    need not share a beginning.  At most ``MAX_TERMS`` are kept.
     """
     def count(frames):
         seen = (Counter(), Counter())
@@ -156,7 +170,7 @@ def learn_lexicon(labelled: DataFrame, least_documents: int = 4, least_share: fl
               .orderBy(F.desc("toxic"), F.length("term"), "term").limit(MAX_TERMS).collect())
     terms: set[str] = set()
     for term in (r["term"] for r in chosen):
-        if not any(term[:n] + "*" in terms for n in range(min(BEGINNINGS), len(term.rstrip("*")) + 1)):
+        if not term.endswith("*") or not any(term[:n] + "*" in terms for n in range(min(BEGINNINGS), len(term))):
             terms.add(term)
     return sorted(terms)
 
