@@ -43,7 +43,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each tokenised piece of the documents stands in the training sequences."""
+    """The token ids of each piece of the documents, and where it stands in the training sequences."""
     return packing.packed(docs, tokenizer_json("word_bpe_49k.json"))
 
 

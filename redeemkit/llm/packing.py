@@ -10,8 +10,6 @@ documents of each class by rank, as a distributed join.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,20 +25,17 @@ CLASSES = 128
 END_ID = 2
 
 
-def pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = CAPACITY,
-           keep_ids: bool = False) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = CAPACITY) -> DataFrame:
     """Tokenised documents, cut every ``capacity`` ids.
 
     ``tokenizer`` is a tokenizer's JSON definition.  Returns ``doc_id``,
-    ``start``, ``length``, ``ids_crc32`` (of little-endian unsigned 32-bit
-    ids), ``doc_tokens`` and, if ``keep_ids``, the ``ids`` in that form.  A
-    null or empty text is one piece that holds only ``end_id``.
+    ``start``, ``length``, ``doc_tokens`` and the ``ids``, little-endian
+    unsigned 32-bit numbers.  A null or empty text is one piece that holds
+    only ``end_id``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = int(end_id).to_bytes(4, "little")
-    kinds = {"start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "doc_tokens": pa.int64()}
-    if keep_ids:
-        kinds["ids"] = pa.binary()
+    kinds = {"start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
 
     def cut(batches):
         encoder = shared_encoder(shared.value)
@@ -51,13 +46,13 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
                     which.append(i)
-                    rows.append((at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece)[:len(kinds)])
+                    rows.append((at // 4, len(piece) // 4, len(ids) // 4, piece))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(which)), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds.values()))],
                 ["doc_id", *kinds])
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema + (", ids binary" if keep_ids else ""))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, doc_tokens long, ids binary"
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def _best_pattern(prices: np.ndarray) -> tuple[float, np.ndarray]:
@@ -164,10 +159,11 @@ def pack(cut: DataFrame, capacity: int = CAPACITY, classes: int = CLASSES) -> Da
             .select(*cut.columns, "sequence_id", "offset"))
 
 
-def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
-    """Tokenise ``docs`` (``doc_id``, ``text``), store the pieces and pack them."""
+def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+    """Tokenise ``docs`` (``doc_id``, ``text``) and pack the pieces, each with its ``ids`` and their ``ids_crc32``."""
     run = storage.new_run_dir(docs.sparkSession, "packing")
-    return pack(storage.staged(pieces(docs, tokenizer, capacity=capacity, keep_ids=keep_ids), run, "pieces"), capacity)
+    cut = storage.staged(pieces(docs, tokenizer, capacity=capacity), run, "pieces")
+    return pack(cut, capacity).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
