@@ -100,12 +100,27 @@ def _random(value: Column) -> Column:
     return F.when(allowed, False).otherwise(window_entropy(value) >= least)
 
 
+def _left_over(span: Column, taken: Column) -> Column:
+    """The parts of ``span``, of ``WINDOW`` characters or more, outside the sorted spans ``taken``."""
+    def part(start: Column, end: Column) -> Column:
+        value = F.substring(span["value"], start - span["start"] + 1, end - start)
+        found = F.struct(start.alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"), end.alias("end"), value.alias("value"))
+        return F.when(end - start >= WINDOW, F.array(found)).otherwise(F.array()).cast(_SPANS)
+
+    def step(done: Column, x: Column) -> Column:
+        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["parts"], part(done["at"], x["start"])).alias("parts"))
+
+    touching = F.filter(taken, lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
+    start = F.struct(span["start"].alias("at"), F.array().cast(_SPANS).alias("parts"))
+    return F.aggregate(touching, start, step, lambda done: F.concat(done["parts"], part(done["at"], span["end"])))
+
+
 def with_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") -> DataFrame:
     """``docs`` with an array of ``start``, ``end`` (characters, end exclusive), ``kind`` and ``value``.
 
     Spans are sorted by start, then kind.  Pattern matches are leftmost and
-    do not overlap within a kind; entropy spans are those that touch none of
-    them.  Null and empty texts have none.  A column named as ``spans`` is replaced.
+    do not overlap within a kind; entropy spans lie in what these leave of
+    each long string.  Null and empty texts have none.  A column named as ``spans`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lowered = F.lower(body)
@@ -117,8 +132,8 @@ def with_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") ->
     found = [F.when(hints.get(p.kind, body.rlike(p.expression)), _located(body, p)).otherwise(none) for p in PATTERNS]
     dense = F.when(body.rlike(CANDIDATE.expression), _located(body, CANDIDATE)).otherwise(none)
     out = docs.withColumn("_base", F.array_sort(F.concat(*found))).withColumn("_dense", dense)
-    apart = lambda x: ~F.exists("_base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-    extra = F.when(F.size("_dense") > 0, F.filter("_dense", lambda x: apart(x) & _random(x["value"]))).otherwise(none)
+    rest = F.flatten(F.transform("_dense", lambda x: _left_over(x, F.col("_base"))))
+    extra = F.when(F.size("_dense") > 0, F.filter(rest, lambda x: _random(x["value"]))).otherwise(none)
     return out.withColumn(spans, F.array_sort(F.concat("_base", extra))).drop("_base", "_dense")
 
 
