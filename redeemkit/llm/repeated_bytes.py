@@ -137,7 +137,7 @@ def removals(docs: DataFrame, size: int = WINDOW, passes: int = PASSES) -> DataF
     run = storage.new_run_dir(spark, "repeated_bytes")
     slices = _stored_slices(docs, run)
     windows = slices.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
-    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * windows // passes // BUCKET_BYTES + 1)
+    buckets = 8 * windows // passes // BUCKET_BYTES + 1
     answers = None
     with _shuffles_removed(spark):
         for turn in range(passes):
