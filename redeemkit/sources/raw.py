@@ -1,7 +1,7 @@
 """Read the raw tables with their declared schemas (types are never inferred).
 
 A table is ``<name>.parquet`` or, where that is missing, ``<name>.csv``: the
-export as delivered, with a header and the text ``null`` for missing values.
+export as delivered, one file or a folder of them.
 """
 
 from __future__ import annotations
@@ -9,9 +9,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from redeemkit.sources import exports
 from redeemkit.sources.schemas import RAW_SCHEMAS
 from redeemkit.sources.storage import glob_paths
 
@@ -20,26 +19,21 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A headered CSV export of table ``name``, in the form its Parquet table has.
+def export_path(data_dir: str, name: str) -> str:
+    return os.path.join(data_dir, f"{name}.csv")
 
-    Columns are taken by position, whatever the header calls them; a last
-    column that the export lacks (``ingested_at``) is missing.  The text
-    ``null`` is a missing value in numeric columns and stays text elsewhere,
-    for validation to handle.  Numbers that are not numbers raise an error.
-    """
-    schema = RAW_SCHEMAS[name]
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(as_text).option("header", "true").csv(path)
-    return raw.select(*[
-        F.col(f.name) if isinstance(f.dataType, T.StringType)
-        else F.nullif(F.col(f.name), F.lit("null")).cast(f.dataType).alias(f.name)
-        for f in schema.fields])
+
+def is_export(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """True where ``name`` is delivered as CSV only."""
+    return bool(glob_paths(spark, export_path(data_dir, name))) and not glob_paths(spark, table_path(data_dir, name))
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table as delivered, read with its declared schema."""
-    path, export = table_path(data_dir, name), os.path.join(data_dir, f"{name}.csv")
-    if glob_paths(spark, export) and not glob_paths(spark, path):
-        return read_export(spark, export, name)
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    """One raw table as delivered, read with its declared schema.
+
+    Rows of a CSV export that do not have the table's form are left out; the
+    load jobs store them with the reason.
+    """
+    if is_export(spark, data_dir, name):
+        return exports.well_formed(exports.delivered_rows(spark, export_path(data_dir, name), name), name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))

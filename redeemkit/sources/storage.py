@@ -64,12 +64,6 @@ def staged(df: DataFrame, run: str, name: str) -> DataFrame:
     return read_table(df.sparkSession, write_table(df, os.path.join(run, name)))
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Headered CSV of a table such as a feature matrix, missing values empty, to a path that must not exist yet."""
-    df.write.mode("errorifexists").csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return path
-
-
 def write_prediction_file(df: DataFrame, path: str, date_col: str = "date_received") -> str:
     """Headerless CSV of user, coupon, ``yyyyMMdd`` date and score."""
     from pyspark.sql import functions as F

@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemkit.functions.dates import is_bad_compact, parse_compact
-
-#: The exact text that stands for a missing value in the exports.
-NULL_TOKEN = "null"
+from redeemkit.sources.exports import NULL_TOKEN
 
 
 def null_token_to_missing(c: Column) -> Column:

@@ -6,29 +6,69 @@ import pytest
 from pyspark.sql import functions as F
 
 from redeemkit.ml import models
-from redeemkit.plans import folds, recipe_a, recipe_b, recipe_c
-from redeemkit.sources import inputs, storage
+from redeemkit.plans import folds, loading, matrix_export, recipe_a, recipe_b, recipe_c
+from redeemkit.sources import exports, inputs
 from redeemkit.sources.raw import read_raw
-
-
-@pytest.mark.parametrize("table", ["coupon_log", "web_actions", "coupon_offers"])
-def test_csv_and_parquet_forms_load_equally(spark, odd, tmp_path, table):
-    raw = read_raw(spark, odd, table)
-    shown = raw.select(*[F.coalesce(F.col(c).cast("string"), F.lit("null")).alias(c) for c in raw.columns if c != "ingested_at"])
-    storage.write_csv(shown, str(tmp_path / f"{table}.csv"))
-    got = inputs.cleaned(spark, str(tmp_path), table).drop("ingested_at")
-    want = inputs.cleaned(spark, odd, table).drop("ingested_at")
-    assert got.schema.simpleString() == want.schema.simpleString()
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want).count() == 0
-
-
-def test_export_columns_go_by_position_and_missing_numbers_are_null(spark, tmp_path):
-    (tmp_path / "coupon_log.csv").write_text("User_id,Merchant_id,Coupon_id,Discount_rate,Distance,Date_received,Date\n"
-                                             "7,8,null,null,null,null,20160301\n7,8,9,20:5,3,20160302,null\n")
-    rows = sorted(inputs.coupon_log(spark, str(tmp_path)).collect(), key=lambda r: r["coupon_id"] or 0)
-    assert [tuple(r) for r in rows] == [(7, 8, None, None, None, None, dt.date(2016, 3, 1), None),
-                                        (7, 8, 9, "20:5", 3, dt.date(2016, 3, 2), None, None)]
+from redeemkit.sources.schemas import RAW_SCHEMAS
+from tests.compare import assert_same
+
+
+#: Texts that a careless CSV reader changes, loses or takes for another row.
+ODD_TEXTS = ["", " ", "a,b", 'say "x"', '"', '""', "back\\slash", "\\", "a\\", "two\nlines", "cr\rx", "crlf\r\nx", "\n", " lead", "trail ", "\t",
+             "\u00e9\u6f22\U0001f600", "#c", "NaN", "\ufeff", "\x00", "\x85", "\\N"]
+
+
+def as_export(table_df, path, files=1):
+    """Write a table as it is delivered: the text null for every missing value, no arrival time."""
+    shown = table_df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("null")).alias(f"Column {c}") for c in table_df.columns if c != "ingested_at"])
+    return exports.write_csv(shown.repartition(files), str(path))
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_csv_exports_load_like_their_tables(spark, odd, tmp_path, files):
+    texts = spark.createDataFrame([(i, 2, 3, t, 4, "20160301", None, None) for i, t in enumerate(ODD_TEXTS)], RAW_SCHEMAS["coupon_log"])
+    for table in ("coupon_log", "web_actions", "coupon_offers"):
+        raw = read_raw(spark, odd, table)
+        as_export(raw.unionByName(texts) if table == "coupon_log" else raw, tmp_path / f"{table}.csv", files)
+    got = loading.load_csv_exports(spark, str(tmp_path))
+    assert {r["discount_raw"] for r in got.where("source = 'coupon_log' and merchant_id = 2").collect()} == set(ODD_TEXTS)
+    assert_same(got.where("merchant_id != 2 or source != 'coupon_log'"), odd, loading.LOAD_CSV_EXPORTS_SQL)
+    one = inputs.coupon_log(spark, str(tmp_path)).drop("ingested_at")
+    assert one.exceptAll(inputs.coupon_log(spark, odd).drop("ingested_at")).count() == len(ODD_TEXTS)
+
+
+def test_malformed_export_rows_are_set_aside_one_by_one(spark, tmp_path):
+    """The broken rows are made up for this test."""
+    rows = ["7,8,null,null,null,null,20160301", '7,8,9,"a\r\nb",3,20160302,null', "7,8,9,20:5,x,20160302,null", "7,8,9,20:5", "7,8,9,,1,20160302,null",
+            "7,8,9,20:5,1,20160302,null,more", "7.5,8,9,20:5,1,20160302,null", "7,8,9,20:5,1,20160231,null", "99999999999999999999,8,9,20:5,1,20160302,null", ""]
+    (tmp_path / "coupon_log.csv").write_bytes("\r\n".join(["User,Shop,Coupon,Discount,Distance,Received,Paid", *rows]).encode())
+    out = str(tmp_path / "out")
+    got = [tuple(r) for r in loading.load_table(spark, str(tmp_path), "coupon_log", out).collect()]
+    assert len(got) == 3 and set(got) == {
+        (7, 8, 9, "", 1, dt.date(2016, 3, 2), None, None), (7, 8, None, None, None, None, dt.date(2016, 3, 1), None),
+        (7, 8, 9, "a\r\nb", 3, dt.date(2016, 3, 2), None, None)}
+    malformed = sorted(r["malformed"] for r in spark.read.parquet(f"{out}/malformed").collect())
+    assert malformed == ["bad_distance", "bad_user_id", "bad_user_id", "wrong_number_of_fields", "wrong_number_of_fields"]
+    assert [r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["bad_date_received"]
+
+
+def test_written_csv_reads_back_equal(spark, tmp_path):
+    rows = [(t, 0.1 * i, None if i % 3 else i, dt.date(2016, 1, 1)) for i, t in enumerate([*ODD_TEXTS, None, "null"])]
+    table = spark.createDataFrame(rows, "name string, share double, n int, day date").repartition(3)
+    back = exports.read_csv(spark, exports.write_csv(table, str(tmp_path / "table")), table.schema)
+    assert back.schema == table.schema and back.count() == len(rows) and back.exceptAll(table).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_exported_matrices_hold_every_receipt(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(matrix_export.recipe_a_matrix_csv_export(spark, folder), folder, matrix_export.RECIPE_A_MATRIX_CSV_EXPORT_SQL)
+
+
+def test_fingerprints_tell_an_empty_text_from_a_missing_one(spark):
+    prints = {matrix_export.fingerprint(spark.createDataFrame(rows, "a string, b int"))
+              for rows in ([("", 1)], [(None, 1)], [("", 1), ("", 1)], [("", None)])}
+    assert len(prints) == 4
 
 
 @pytest.mark.parametrize("job", [
