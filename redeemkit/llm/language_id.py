@@ -9,6 +9,7 @@ language scores, summed over the text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +17,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from redeemkit.llm import text as tx
+from redeemkit.llm.naming import free_names
 from redeemkit.llm.sampling import bounded_sample
 
 BUCKETS = 1 << 14
 SIZES = (2, 3, 4)
 MAX_TRAINING_ROWS = 3_000
+#: Bytes of text scored or counted at a time.
+SLICE_BYTES = 1 << 20
 UNDETERMINED = "und"
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 0x20
@@ -91,7 +94,7 @@ class LanguageModel:
 def _sample_features(rows: DataFrame) -> pd.DataFrame:
     """Bucket shares of each sampled text, counted on the executors."""
     def count(batches):
-        for part in tx.slices(batches, "text", 1 << 20):
+        for part in tx.slices(batches, "text", SLICE_BYTES):
             data, offsets = tx.utf8(part.column("text"))
             values, at = _folded(data, offsets), offsets + np.arange(len(offsets))
             grams = [_ngrams(values, at, size)[0] for size in SIZES]
@@ -178,24 +181,29 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0),
                                  "lang_accepted": F.lit(False)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = docs.columns
+    kind = pa.struct([("lang_pred", pa.string()), ("lang_score", pa.float64())])
 
-    def predict(batches):
+    # Only texts travel to Python, and only predictions come back.
+    @F.arrow_udf("lang_pred string, lang_score double")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         labels = np.array(known.languages, dtype=object)
-        for part in tx.slices(batches, "text"):
-            found = known.probabilities(*tx.utf8(part.column("text")))
-            best = found.argmax(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(labels[best], pa.string()), pa.array(found[np.arange(len(best)), best])],
-                [*names, "lang_pred", "lang_score"])
-
-    schema = StructType(list(docs.schema.fields)).add("lang_pred", "string").add("lang_score", "double")
+        for batch in texts:
+            parts = []
+            for part in tx.slices([pa.RecordBatch.from_arrays([batch], ["text"])], "text", SLICE_BYTES):
+                found = known.probabilities(*tx.utf8(part.column("text")))
+                best = found.argmax(axis=1)
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.array(labels[best], pa.string()), pa.array(found[np.arange(len(best)), best])], fields=list(kind)))
+            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    (found,) = free_names(docs, "_language")
     lettered = F.coalesce(F.col("text").rlike(_LETTER), F.lit(False))
-    return (docs.mapInArrow(predict, schema)
-            .withColumn("lang_pred", F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED))
-            .withColumn("lang_score", F.when(lettered, F.col("lang_score")).otherwise(0.0))
-            .withColumn("lang_accepted", lettered & (F.col("lang_score") >= model.least_score)))
+    # Called non-deterministic, the function runs once a row even where a later filter asks for its result.
+    return (docs.withColumn(found, predict.asNondeterministic()("text"))
+            .withColumn("lang_pred", F.when(lettered, F.col(found)["lang_pred"]).otherwise(UNDETERMINED))
+            .withColumn("lang_score", F.when(lettered, F.col(found)["lang_score"]).otherwise(0.0))
+            .withColumn("lang_accepted", lettered & (F.col("lang_score") >= model.least_score)).drop(found))
 
 
 def held_out(key: str = "doc_id", parts: int = 5, part: int = 0):

@@ -162,8 +162,10 @@ def pack(cut: DataFrame, capacity: int = CAPACITY, classes: int = CLASSES) -> Da
 def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise ``docs`` (``doc_id``, ``text``) and pack the pieces, each with its ``ids`` and their ``ids_crc32``."""
     run = storage.new_run_dir(docs.sparkSession, "packing")
-    cut = storage.staged(pieces(docs, tokenizer, capacity=capacity), run, "pieces")
-    return pack(cut, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    cut = storage.staged(pieces(docs, tokenizer, capacity=capacity).withColumn("piece", F.monotonically_increasing_id()), run, "pieces")
+    # Pieces are ranked and placed without their ids, which then meet their places once.
+    placed = storage.staged(pack(cut.select("piece", "doc_id", "start", "length"), capacity).select("piece", "sequence_id", "offset"), run, "places")
+    return cut.join(placed, "piece").drop("piece").withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

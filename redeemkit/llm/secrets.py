@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redeemkit.llm.naming import free_names
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -158,13 +160,6 @@ def _left_over(candidates: Column, taken: Column) -> Column:
     return _once(F.array_sort(F.concat(taken, candidates, F.array(closing).cast(_SPANS))), lambda spans: _spans_of(spans, start, step))
 
 
-def _free_names(docs: DataFrame, *names: str) -> list[str]:
-    """``names``, lengthened until no column of ``docs`` has them."""
-    taken = {c.lower() for c in docs.columns}
-    longest = max(map(len, taken), default=0)
-    return [n if n not in taken else n + "_" * longest for n in names]
-
-
 def with_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") -> DataFrame:
     """``docs`` with an array of ``start``, ``end`` (characters, end exclusive), ``kind`` and ``value``.
 
@@ -181,7 +176,7 @@ def with_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") ->
     none = F.array().cast(_SPANS)
     found = [F.when(hints.get(p.kind, body.rlike(p.expression)), _located(body, p)).otherwise(none) for p in PATTERNS]
     dense = F.when(body.rlike(CANDIDATE.expression), _located(body, CANDIDATE)).otherwise(none)
-    base, rest = _free_names(docs, "_base", "_dense")
+    base, rest = free_names(docs, "_base", "_dense")
     out = docs.withColumns({base: F.array_sort(F.concat(*found)), rest: dense})
     extra = F.when(F.size(rest) > 0, F.filter(_left_over(F.col(rest), F.col(base)), lambda x: _random(x["value"]))).otherwise(none)
     return out.withColumn(spans, F.array_sort(F.concat(base, extra))).drop(base, rest)
@@ -189,7 +184,7 @@ def with_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") ->
 
 def redacted(docs: DataFrame, mark: str = "[secret]", text: str = "text") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; other texts are unchanged."""
-    body, (found, parts) = F.col(text), _free_names(docs, "_secrets", "_parts")
+    body, (found, parts) = F.col(text), free_names(docs, "_secrets", "_parts")
 
     def between(start: Column, end: Column) -> Column:
         """The text from ``start`` to ``end``, taken from the few parts that hold it."""
