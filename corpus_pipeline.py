@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from redeemkit.llm import decontamination, language_id, near_duplicates, packing, secrets
+from redeemkit.llm.naming import free_names
 from redeemkit.llm.tokens import tokenizer_json
 from redeemkit.sources import storage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is recognised with enough certainty."""
-    found = language_id.identify(docs, language_id.learn(docs))
+    """Documents whose language is recognised with enough certainty; all of them where none has a language to learn from."""
+    model = language_id.learn(docs)
+    if model is None:
+        return docs
+    found = language_id.identify(docs, model)
     return found.where("lang_accepted").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows that share an id count as one document."""
+    """The document with the smallest id of each near-duplicate group.
+
+    Of rows that share an id, the one whose text sorts first is kept; rows
+    without an id all stay.
+    """
     copies = near_duplicates.groups(docs).where(F.col("doc_id") != F.col("group_id")).select("doc_id").distinct()
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return (docs.join(copies, "doc_id", "left_anti").withColumn("_turn", turn)
-            .where((F.col("_turn") == 1) | F.col("doc_id").isNull()).select(docs.columns))
+    (turn,) = free_names(docs, "_turn")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
+    return (docs.join(copies, "doc_id", "left_anti").withColumn(turn, first)
+            .where((F.col(turn) == 1) | F.col("doc_id").isNull()).select(docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
