@@ -25,8 +25,6 @@ from redeemkit.llm.sampling import bounded_sample
 BUCKETS = 1 << 14
 SIZES = (2, 3, 4)
 MAX_TRAINING_ROWS = 3_000
-#: Bytes of text scored or counted at a time.
-SLICE_BYTES = 1 << 20
 UNDETERMINED = "und"
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 0x20
@@ -94,7 +92,7 @@ class LanguageModel:
 def _sample_features(rows: DataFrame) -> pd.DataFrame:
     """Bucket shares of each sampled text, counted on the executors."""
     def count(batches):
-        for part in tx.slices(batches, "text", SLICE_BYTES):
+        for part in tx.slices(batches, "text", tx.SMALL_SLICE_BYTES):
             data, offsets = tx.utf8(part.column("text"))
             values, at = _folded(data, offsets), offsets + np.arange(len(offsets))
             grams = [_ngrams(values, at, size)[0] for size in SIZES]
@@ -190,7 +188,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         labels = np.array(known.languages, dtype=object)
         for batch in texts:
             parts = []
-            for part in tx.slices([pa.RecordBatch.from_arrays([batch], ["text"])], "text", SLICE_BYTES):
+            for part in tx.slices([pa.RecordBatch.from_arrays([batch], ["text"])], "text", tx.SMALL_SLICE_BYTES):
                 found = known.probabilities(*tx.utf8(part.column("text")))
                 best = found.argmax(axis=1)
                 parts.append(pa.StructArray.from_arrays(

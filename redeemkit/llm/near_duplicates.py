@@ -100,7 +100,7 @@ def _prints(prints: np.ndarray) -> pa.Array:
 def _sketched(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``print`` (of the word sequence) and ``keys``; a null text has neither."""
     def run(batches):
-        for part in tx.slices(batches, "text"):
+        for part in tx.slices(batches, "text", tx.SMALL_SLICE_BYTES):
             data, offsets = tx.utf8(part.column("text"))
             kmers, row, prints = _kmers(data, offsets)
             rows, found = sketch(kmers, row, len(offsets) - 1)
@@ -117,7 +117,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
 def _with_kmers(docs: DataFrame) -> DataFrame:
     """``print`` and ``kmers`` (32 bits each, in text order) of each text."""
     def run(batches):
-        for part in tx.slices(batches, "text"):
+        for part in tx.slices(batches, "text", tx.SMALL_SLICE_BYTES):
             kmers, row, prints = _kmers(*tx.utf8(part.column("text")))
             cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
             short = (kmers >> np.uint64(32)).astype(np.uint32)

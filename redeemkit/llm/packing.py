@@ -39,7 +39,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int
 
     def cut(batches):
         encoder = shared_encoder(shared.value)
-        for part in tx.slices(batches, "text"):
+        for part in tx.slices(batches, "text", tx.SMALL_SLICE_BYTES):
             rows, which = [], []
             for i, ids in enumerate(encoder.encode(part.column("text").to_pylist())):
                 ids += end
@@ -165,7 +165,7 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
     cut = storage.staged(pieces(docs, tokenizer, capacity=capacity).withColumn("piece", F.monotonically_increasing_id()), run, "pieces")
     # Pieces are ranked and placed without their ids, which then meet their places once.
     placed = storage.staged(pack(cut.select("piece", "doc_id", "start", "length"), capacity).select("piece", "sequence_id", "offset"), run, "places")
-    return cut.join(placed, "piece").drop("piece").withColumn("ids_crc32", F.crc32("ids"))
+    return cut.join(placed.hint("shuffle_hash"), "piece").drop("piece").withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

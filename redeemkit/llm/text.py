@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
+#: For steps that hold many numbers per byte of text, or share their worker with such steps.
+SMALL_SLICE_BYTES = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -96,7 +98,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base``; the longest table so far is kept."""
     table = _tables.get(int(base))
     if table is None or len(table) < n:
-        table = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+        table = np.full(1 << n.bit_length(), base, np.uint64)
         table[0] = 1
         _tables[int(base)] = table = np.cumprod(table, dtype=np.uint64)
     return table[:n]
