@@ -192,7 +192,7 @@ def _first_pairs(members: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, joined: DataFrame) -> DataFrame:
     """``print`` and ``component`` of the texts in buckets whose members are not all joined and have not all met."""
-    placed = (members.where("size > 3").select("key", "print").join(joined, "print", "left")
+    placed = (members.where("size > 2").select("key", "print").join(joined, "print", "left")
               .withColumn("component", F.coalesce("component", "print")))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     return placed.join(apart, "key", "left_semi").select("print", "component").distinct()
