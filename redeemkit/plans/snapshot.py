@@ -24,7 +24,7 @@ from redeemkit.operators.joins import join_on
 from redeemkit.sources import inputs
 from redeemkit.sources.reference_sql import CLEAN_VIEWS_SQL, SOURCE_COLS_SQL
 from redeemkit.sources.schemas import SOURCE_COLUMNS
-from redeemkit.sources.storage import glob_paths, job_dir, write_table
+from redeemkit.sources.storage import glob_paths, job_dir, qualified, write_table
 
 #: Load time of the default snapshot.
 DEFAULT_CUTOFF = dt.datetime(2016, 6, 1, tzinfo=dt.timezone.utc)
@@ -107,7 +107,7 @@ def log_snapshot_as_of(spark: SparkSession, data_dir: str,
                        cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Cleaned offline log at ``cutoff``: one row per source row, earliest arrival kept."""
     log = inputs.coupon_log(spark, data_dir)
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{cutoff.isoformat()}".encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{qualified(spark, data_dir)}|{cutoff.isoformat()}".encode()).hexdigest()[:12]
     store = os.path.join(job_dir(spark, "log_snapshot"), f"store-{key}")
     return snapshot_as_of(spark, log, store, cutoff)
 

@@ -73,6 +73,12 @@ def write_prediction_file(df: DataFrame, path: str, date_col: str = "date_receiv
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the same from whatever folder a job is started."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob on any Hadoop-compatible file system, sorted."""
     jvm = spark.sparkContext._jvm
