@@ -22,7 +22,6 @@ from redeemkit.llm.sampling import bounded_sample
 from redeemkit.sources import storage
 
 MAX_LABELLED_ROWS = 6_000
-MAX_TERMS = 3_000
 CACHED_WORDS = 500_000
 BEGINNINGS = range(4, 9)
 FUZZY_FROM = 5
@@ -152,7 +151,8 @@ def learn_lexicon(labelled: DataFrame, least_documents: int = 4, least_share: fl
     A term must be in ``least_documents`` toxic ones, which make up
     ``least_share`` of all that hold it.  Beginnings that a shorter chosen one
     already covers are left out; whole words stay, since their misspellings
-    need not share a beginning.  At most ``MAX_TERMS`` are kept.
+    need not share a beginning.  The lexicon is as large as the labelled
+    documents make it.
     """
     def count(frames):
         seen = (Counter(), Counter())
@@ -167,7 +167,7 @@ def learn_lexicon(labelled: DataFrame, least_documents: int = 4, least_share: fl
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     chosen = (totals.where((F.col("toxic") >= least_documents)
                            & (F.col("toxic") >= least_share * (F.col("toxic") + F.col("clean"))))
-              .orderBy(F.desc("toxic"), F.length("term"), "term").limit(MAX_TERMS).collect())
+              .orderBy(F.desc("toxic"), F.length("term"), "term").collect())
     terms: set[str] = set()
     for term in (r["term"] for r in chosen):
         if not term.endswith("*") or not any(term[:n] + "*" in terms for n in range(min(BEGINNINGS), len(term))):

@@ -1,10 +1,10 @@
 """Judge URLs by fixed rules and by learned path templates.
 
 Each host has a tree of path templates.  Numbers and codes in a path are
-wildcards from the start.  Level by level, branches that are rare, or whose
-share of bad pages does not differ from that of their siblings, merge into a
-wildcard too.  A template whose smoothed share of bad pages is high enough
-is blocked.
+wildcards from the start.  Branches that are rare, or whose share of bad
+pages does not differ from that of their siblings, merge into a wildcard
+too.  A template is split again, however deep its paths are, until no branch
+stands out.  It is blocked if its smoothed share of bad pages is high enough.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from redeemkit.sources import storage
 ALLOW, BLOCK = "allow", "block"
 #: Verdicts by host and path beginning; a rule holds for its host and all subdomains.
 RULES = ((ALLOW, "org/"), (BLOCK, "example.org/es/"), (BLOCK, "example.org/en/1"), (ALLOW, "com/fr/"), (BLOCK, "com/de/"))
-MAX_DEPTH = 6
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CODE = r"[0-9a-fA-F]{8,}(?:-[0-9a-fA-F]+)*|[0-9]+"
 
@@ -44,9 +43,8 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
 
 
 def path_segments(path: Column) -> Column:
-    """Up to ``MAX_DEPTH`` path segments, numbers and codes as ``*``; deeper ones count as one ``**``."""
-    parts = F.filter(F.split(F.regexp_replace(path, _CODE, "*"), "/"), lambda s: s != "")
-    return F.when(F.size(parts) > MAX_DEPTH, F.concat(F.slice(parts, 1, MAX_DEPTH - 1), F.array(F.lit("**")))).otherwise(parts)
+    """All path segments, numbers and codes as ``*``."""
+    return F.filter(F.split(F.regexp_replace(path, _CODE, "*"), "/"), lambda s: s != "")
 
 
 def blocked_shapes(pages: DataFrame, run: str, least_pages: int = 5, least_difference: float = 1.96,
@@ -60,27 +58,43 @@ def blocked_shapes(pages: DataFrame, run: str, least_pages: int = 5, least_diffe
     weight of ``strength`` pages.  A template without a known bad page is
     never blocked.
     """
-    total = lambda: [F.sum(c).alias(c) for c in ("n", "known", "bad")]
+    counts = ("n", "known", "bad")
+    total = lambda: [F.sum(c).alias(c) for c in counts]
     shapes = storage.staged(
         pages.groupBy("host", "segments").agg(F.count("*").alias("n"), F.count("bad").alias("known"),
                                               F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), run, "shapes")
-    whole = shapes.agg(*total(), F.max(F.size("segments")).alias("depth")).first()
+    whole = shapes.agg(*total()).first()
     if not whole["known"]:
         return shapes.select("host", "segments").limit(0)
-    shapes = shapes.withColumn("template", F.lit(""))
-    for depth in range(whole["depth"] or 0):
-        shapes = shapes.withColumn("segment", F.coalesce(F.try_element_at("segments", F.lit(depth + 1)), F.lit("")))
-        branches = shapes.groupBy("host", "template", "segment").agg(*total())
-        siblings = branches.groupBy("host", "template").agg(F.sum("known").alias("all_known"), F.sum("bad").alias("all_bad"))
-        others, pooled = F.col("all_known") - F.col("known"), F.try_divide("all_bad", "all_known")
+    template, level = ["host", "template"], 0
+    shapes = shapes.withColumns({"template": F.lit(""), "start": F.lit(0), "open": F.lit(True)})
+    while True:
+        left = shapes.where("open")
+        # Only a template with both good and bad pages can have branches that differ.
+        mixed = (left.groupBy(*template).agg(*(F.sum(c).alias(f"all_{c}") for c in counts))
+                 .where("all_bad > 0 and all_bad < all_known"))
+        places = left.select(*template, "start", *counts, F.posexplode("segments").alias("position", "segment")).where("position >= start")
+        named = places.groupBy(*template, "position", "segment").agg(*total()).where(F.col("n") >= least_pages).join(mixed, template)
+        # Paths that end before a position are a branch there as well.
+        ended = (places.groupBy(*template, "position").agg(*total()).join(mixed, template)
+                 .withColumns({"segment": F.lit(""), **{c: F.col(f"all_{c}") - F.col(c) for c in counts}}))
+        others, pooled = F.col("all_known") - F.col("known"), F.col("all_bad") / F.col("all_known")
         error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), "known") + F.try_divide(F.lit(1), others)))
         gap = F.abs(F.try_divide("bad", "known") - F.try_divide(F.col("all_bad") - F.col("bad"), others))
-        apart = F.when((F.col("known") > 0) & (others > 0) & (pooled > 0) & (pooled < 1), gap >= least_difference * error)
-        named = branches.join(siblings, ["host", "template"]).select(
-            "host", "template", "segment",
-            F.when((F.col("n") >= least_pages) & apart, F.col("segment")).otherwise("*").alias("_name"))
-        shapes = (shapes.join(named, ["host", "template", "segment"])
-                  .withColumn("template", F.concat("template", F.lit("/"), "_name")).drop("_name", "segment"))
+        apart = (F.col("n") >= least_pages) & (F.col("known") > 0) & (others > 0) & (gap >= least_difference * error)
+        apart = storage.staged(named.unionByName(ended).where(apart).select(*template, "position", "segment"), run, f"apart_{level}")
+        if apart.isEmpty():
+            break
+        first = apart.groupBy(*template).agg(F.min("position").alias("position"))
+        here = F.coalesce(F.get("segments", F.col("position")), F.lit(""))
+        shapes = (shapes.join(first, template, "left").withColumn("segment", here)
+                  .join(apart.withColumn("_name", F.col("segment")), [*template, "position", "segment"], "left"))
+        split = F.col("position").isNotNull()
+        deeper = F.concat("template", F.lit("/"), "position", F.lit(":"), F.coalesce("_name", F.lit("*")))
+        shapes = storage.staged(shapes.select(
+            "host", "segments", *counts, F.when(split, deeper).otherwise(F.col("template")).alias("template"),
+            F.coalesce(F.col("position") + 1, "start").alias("start"), split.alias("open")), run, f"shapes_{level}")
+        level += 1
     purity = (F.col("bad") + strength * whole["bad"] / whole["known"]) / (F.col("known") + strength)
     blocked = shapes.groupBy("host", "template").agg(*total()).where((F.col("bad") > 0) & (purity >= least_purity)).select("host", "template")
     return shapes.join(blocked, ["host", "template"]).select("host", "segments")
