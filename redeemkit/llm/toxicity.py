@@ -25,6 +25,7 @@ MAX_LABELLED_ROWS = 6_000
 CACHED_WORDS = 500_000
 BEGINNINGS = range(4, 9)
 FUZZY_FROM = 5
+HEAD = 3
 CONTEXT_WORDS = 6
 FEATURES = ("exact", "misspelled", "quoted", "density")
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -40,28 +41,34 @@ _OPENING, _CLOSING = re.compile(r"[\"“„«‘][^\"”“»’]*$"), re.compil
 class Node:
     """A trie node; ``whole`` and ``beginning`` say which kinds of term end here.
 
-    ``inner``, at the root, has letters two to four of the terms that may differ by an edit.
+    At the root, ``heads`` leads to the node of each term's first ``HEAD`` letters.
+    ``starts`` has the first ``FUZZY_FROM`` letters of the terms that may differ by
+    an edit, whole and without one letter of the head.
     """
 
     children: dict[str, Node] = field(default_factory=dict)
     whole: bool = False
     beginning: bool = False
-    inner: set[str] = field(default_factory=set)
+    heads: dict[str, Node] = field(default_factory=dict)
+    starts: set[str] = field(default_factory=set)
 
 
 def build_trie(terms: list[str]) -> Node:
     """Trie of lexicon terms; a term that ends in ``*`` matches any continuation."""
     root = Node()
     for term in terms:
-        node = root
-        for letter in term.rstrip("*"):
+        node, letters = root, term.rstrip("*")
+        for i, letter in enumerate(letters, 1):
             node = node.children.setdefault(letter, Node())
+            if i == min(HEAD, len(letters)):
+                root.heads[letters[:i]] = node
         if term.endswith("*"):
             node.beginning = True
         else:
             node.whole = True
-        if len(term.rstrip("*")) >= FUZZY_FROM:
-            root.inner.add(term[1:4])
+        if len(letters) >= FUZZY_FROM:
+            start = letters[:FUZZY_FROM]
+            root.starts.update([start, *(start[:i] + start[i + 1:] for i in range(HEAD))])
     return root
 
 
@@ -70,12 +77,15 @@ def nearest(root: Node, word: str) -> int | None:
 
     Bit ``i`` of ``exact`` and ``edited`` says that ``i`` letters of the word
     are read with no edit or one.  Only terms of ``FUZZY_FROM`` letters or
-    more may differ by an edit, which can be in any letter.  An edit of the
-    first letter leaves the next three whole; without them the walk starts
-    below the first letter.
+    more may differ by an edit, which can be in any letter.  A term whose head
+    is edited begins like the word once a letter is left out of either or
+    both.  Where none does, the walk starts below the head, and most words
+    need no walk.
     """
-    changed = word[:3] in root.inner or word[1:4] in root.inner or word[2:5] in root.inner
-    first = root.children.get(word[:1])
+    starts, head = root.starts, word[:HEAD]
+    changed = word[:FUZZY_FROM - 1] in starts or any(
+        word[:i] + word[i + 1:end] in starts for i in range(HEAD) for end in (FUZZY_FROM, FUZZY_FROM + 1))
+    first = root.heads.get(head)
     if first is None and not changed:
         return None
     places: dict[str, int] = {}
@@ -84,7 +94,7 @@ def nearest(root: Node, word: str) -> int | None:
     end = 1 << len(word)
     full = (end << 1) - 1
     best = None
-    states = [(root, 1, 2 & full, 0) if changed else (first, 2, 4 & full, 1)]
+    states = [(root, 1, 2 & full, 0) if changed else (first, 1 << len(head), 2 << len(head) & full, len(head))]
     while states:
         node, exact, edited, depth = states.pop()
         if (node.whole and exact & end) or (node.beginning and exact):
