@@ -31,6 +31,12 @@ def test_totals_of_a_customers_rows(spark):
                    (3, None, 1, 1, 0, 0, 0, 0, 1, 0, -1, -1, None, None, None, None, None, None, None)]
 
 
+def test_equal_receipts_are_numbered(spark):
+    rows = spark.createDataFrame([(1, 10, 7, None, None, may(20), None)] * 3 + [(1, 10, 7, None, 2, may(20), None)], ROWS)
+    got = recipe_a.with_customer_stats(rows, rows).select("distance", "copy").collect()
+    assert sorted(map(tuple, got), key=str) == [(2, 1), (None, 1), (None, 2), (None, 3)]
+
+
 def test_receipts_are_shuffled_few_times(spark):
     rows = spark.createDataFrame([(1, 10, 7, "30:5", 2, may(20), None)], ROWS)
     plan = recipe_a.with_customer_stats(rows, rows)._jdf.queryExecution().executedPlan().toString()
