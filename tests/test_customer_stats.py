@@ -41,3 +41,18 @@ def test_receipts_are_shuffled_few_times(spark):
     rows = spark.createDataFrame([(1, 10, 7, "30:5", 2, may(20), None)], ROWS)
     plan = recipe_a.with_customer_stats(rows, rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_partitions_grow_in_number_not_in_size(spark):
+    rows = 1000 * recipe_a.CUSTOMER_ROWS
+    assert recipe_a.customer_partitions(spark, rows) == 1000 and recipe_a.customer_partitions(spark, rows + 1) == 1001
+    receipts = spark.createDataFrame([(i, 10, 7, "30:5", 2, may(20), None) for i in range(50)], ROWS)
+    assert recipe_a.with_customer_stats(receipts, receipts, parts=23).rdd.getNumPartitions() == 23
+
+
+def test_known_totals_reach_receipts_and_count_nowhere(spark):
+    receipts = spark.createDataFrame([(1, 10, 7, "30:5", 2, may(20), None), (2, 10, 7, "30:5", 2, may(20), None)], ROWS)
+    known = spark.createDataFrame([(1, 5), (3, 6)], "user_id long, clicks long")
+    with_known = recipe_a.with_customer_stats(receipts, receipts, known=known)
+    assert sorted(map(tuple, with_known.select("user_id", "clicks").collect())) == [(1, 5), (2, None)]
+    assert sorted(map(tuple, with_known.drop("clicks").collect())) == sorted(map(tuple, recipe_a.with_customer_stats(receipts, receipts).collect()))
