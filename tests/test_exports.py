@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from redeemkit.ml import models
 from redeemkit.plans import folds, loading, matrix_export, recipe_a, recipe_b, recipe_c
-from redeemkit.sources import exports, inputs
+from redeemkit.sources import exports, inputs, storage
 from redeemkit.sources.raw import read_raw
 from redeemkit.sources.schemas import RAW_SCHEMAS
 from tests.compare import assert_same
@@ -114,3 +114,11 @@ def test_predicted_class_follows_the_probability(spark):
     model = models.fit(rows, ["x"], models.logistic(40))
     got = models.score(model, rows, ["x"], predicted="class").collect()
     assert {r["class"] for r in got} == {0, 1} and all(r["class"] == (r["score"] > 0.5) for r in got)
+
+
+def test_exported_and_stored_tables_are_compressed(spark, tmp_path):
+    table = spark.range(1000)
+    exports.write_csv(table, str(tmp_path / "export"))
+    storage.write_table(table, str(tmp_path / "stored"))
+    assert list((tmp_path / "export").glob("part-*.csv.gz")) and not list((tmp_path / "export").glob("part-*.csv"))
+    assert list((tmp_path / "stored").glob("part-*.zstd.parquet"))
