@@ -11,7 +11,7 @@ from redeemkit.plans import recipe_a
 from redeemkit.sources import exports
 from redeemkit.sources.reference_sql import CLEAN_VIEWS_SQL
 from redeemkit.sources.schemas import SOURCE_COLUMNS
-from redeemkit.sources.storage import new_run_dir, read_table, write_table
+from redeemkit.sources.storage import new_run_dir, staged
 
 #: Name of each exported matrix and the fold that it holds.
 MATRICES = {"train_1": 1, "train_2": 2, "score": 3}
@@ -42,7 +42,7 @@ def recipe_a_matrix_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     job's run folder, each with all of a matrix's columns.
     """
     run = new_run_dir(spark, "recipe_a_matrix_csv_export")
-    stored = read_table(spark, write_table(recipe_a.matrices(spark, data_dir), os.path.join(run, "matrices"), partition_by=["fold"]))
+    stored = staged(recipe_a.matrices(spark, data_dir), run, "matrices")
     parts = []
     for name, fold in MATRICES.items():
         held = export(stored.where(F.col("fold") == fold).drop("fold"), os.path.join(run, f"{name}.csv"))
