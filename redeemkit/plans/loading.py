@@ -82,7 +82,7 @@ def load_coupon_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_coupon_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct source row of the cleaned log, its copies and first arrival."""
     log = inputs.coupon_log(spark, data_dir)
-    return collapse_copies(log, SOURCE_COLUMNS)
+    return collapse_copies(log, SOURCE_COLUMNS, rows=read_raw(spark, data_dir, "coupon_log").count())
 
 
 def coupon_receipt_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
