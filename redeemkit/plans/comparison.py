@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,11 @@ def held_out_scores(matrix: DataFrame, predictors: list[str], preset: Boosting,
 
 
 def recipe_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AUC of each recipe on the same held-out fifth of the receipts of 16 May to 15 June."""
+    """AUC of each recipe on the same held-out fifth of the receipts of 16 May to 15 June.
+
+    A round of boosting is a few short stages with few tasks each, so one fit
+    leaves most of a cluster idle.  The recipes are fitted side by side.
+    """
     run = new_run_dir(spark, "recipe_comparison_report")
     b = recipe_b.matrices(spark, data_dir, keep=("merchant_id", "discount_raw")).na.fill(recipe_a.UNKNOWN_DISTANCE, subset=modeling.B_DISTANCES)
     matrices = {
@@ -38,11 +44,15 @@ def recipe_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "B": (b.where("fold = 2"), recipe_b.PREDICTORS),
         "C": (recipe_c.training_matrix(spark, data_dir), recipe_c.PREDICTORS),
     }
-    report = []
-    for recipe, (matrix, predictors) in matrices.items():
+
+    def measured(recipe: str) -> tuple:
+        matrix, predictors = matrices[recipe]
         # Recipe B's month begins a day earlier.
         month = matrix.where(F.col("date_received").between(*map(F.lit, labels.VALIDATION)))
         scores = held_out_scores(month, predictors, RECIPE_C_BOOSTED_2, os.path.join(run, recipe))
         mean_auc, coupons = validation.mean_coupon_auc(scores)
-        report.append((recipe, scores.count(), coupons, validation.auc_of(scores), mean_auc))
+        return recipe, scores.count(), coupons, validation.auc_of(scores), mean_auc
+
+    with ThreadPoolExecutor(len(matrices)) as pool:
+        report = [done.result() for done in [pool.submit(inheritable_thread_target(measured), recipe) for recipe in matrices]]
     return spark.createDataFrame(report, "recipe string, holdout_receipts bigint, coupons bigint, auc double, mean_coupon_auc double")

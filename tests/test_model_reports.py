@@ -1,6 +1,7 @@
 """Reports on predictors and recipes judge held-out receipts fairly."""
 
 import random
+import threading
 
 import pytest
 
@@ -49,6 +50,17 @@ def test_recipes_are_compared_on_the_same_receipts(spark, sf0001):
     assert len({r["coupons"] for r in report}) == 1 and all(r["auc"] is None or 0 <= r["auc"] <= 1 for r in report)
 
 
+def test_the_recipes_are_fitted_side_by_side(spark, sf0001, monkeypatch):
+    all_begun = threading.Barrier(3)
+
+    def scores(*_):
+        all_begun.wait(120)
+        return spark.createDataFrame([(7, 1, 0.9), (7, 0, 0.1)], "coupon_id long, label int, score double")
+
+    monkeypatch.setattr(comparison, "held_out_scores", scores)
+    assert [tuple(r) for r in comparison.recipe_comparison_report(spark, sf0001).collect()] == [(r, 2, 1, 1.0, 1.0) for r in "ABC"]
+
+
 def test_the_importance_report_names_every_predictor(spark, sf0001):
     report = importance.predictor_importance_report(spark, sf0001).toPandas()
     assert list(report["predictor"]) == recipe_c.PREDICTORS
