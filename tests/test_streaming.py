@@ -6,7 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from redeemkit.plans import modeling
+from redeemkit.ml import presets
+from redeemkit.plans import modeling, recipe_c
 from redeemkit.sources.raw import read_raw
 from redeemkit.streaming import jobs
 from redeemkit.streaming.commits import batch_writer, committed
@@ -86,3 +87,11 @@ def test_stream_scores_equal_batch_scores(spark, sf0001):
     assert normalised(streamed.collect()) == normalised(batch.collect())
     again = jobs.streaming_offer_scoring(spark, sf0001, out_dir=out)
     assert again.count() == streamed.count()
+
+
+def test_stream_and_model_share_one_pass_over_the_history(spark, sf0001, monkeypatch):
+    passes, user_stats = [], recipe_c.user_stats
+    monkeypatch.setattr(recipe_c, "user_stats", lambda h: passes.append(1) or user_stats(h))
+    monkeypatch.setattr(presets, "RECIPE_C_BOOSTED_2", presets.Boosting(0.1, 1, 1))
+    assert jobs.streaming_offer_scoring(spark, sf0001, out_dir=fresh_dir()).count() > 0
+    assert len(passes) == 1
